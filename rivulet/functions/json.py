@@ -22,15 +22,27 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_single_value(text) -> Column:
-    """The JSON value in ``text`` as a VARIANT, or NULL unless ``text`` holds exactly one strict JSON value."""
-    text = _col(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("\n,0]")))
+def parse_wrapped(text) -> Column:
+    """``text`` parsed as the first element of ``[<text>\n,0]`` (a VARIANT), or NULL when that is not JSON.
+
+    This is the expensive step; ``single_value`` then reads the result cheaply.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit("\n,0]")))
+
+
+def single_value(wrapped) -> Column:
+    """The payload's value from ``parse_wrapped``, or NULL unless the text was exactly one JSON value."""
+    wrapped = _col(wrapped)
     single = (F.try_variant_get(wrapped, "$[1]", "int") == F.lit(0)) & F.try_variant_get(
         wrapped, "$[2]", "variant").isNull()
     return F.when(single, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
+def parse_single_value(text) -> Column:
+    """The JSON value in ``text`` as a VARIANT, or NULL unless ``text`` holds exactly one strict JSON value."""
+    return single_value(parse_wrapped(text))
+
+
 def is_object(doc) -> Column:
     """Whether a VARIANT holds a JSON object (NULL input gives false)."""
     return F.coalesce(F.schema_of_variant(_col(doc)).startswith("OBJECT"), F.lit(False))

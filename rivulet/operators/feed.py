@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.functions.json import encode_object, is_object, member, member_text, parse_single_value
+from rivulet.functions.json import encode_object, is_object, member, member_text, parse_wrapped, single_value
 from rivulet.functions.posts import POST_FIELDS, text_post_columns, typed_post_columns
 from rivulet.functions.text import holds_all_words
+from rivulet.operators.columns import evaluate_once
 
 POST = "_post"
 
@@ -15,10 +16,11 @@ POST = "_post"
 def with_post(feed: DataFrame, value: str = "value") -> DataFrame:
     """Add ``_post``: the object under the ``data`` member when the line is one JSON object whose ``data``
     member is an object, else NULL (error notices, blank lines, ``data: null``, cut lines)."""
-    doc = parse_single_value(value)
-    parsed = feed.withColumn("_line", doc)
+    wrapped = evaluate_once(feed, _wrapped=parse_wrapped(value))
+    parsed = evaluate_once(wrapped, _line=single_value("_wrapped")).drop("_wrapped")
     data = member("_line", "data")
-    return parsed.withColumn(POST, F.when(is_object("_line") & is_object(data), data)).drop("_line")
+    found = evaluate_once(parsed, _found=F.when(is_object("_line") & is_object(data), data))
+    return found.withColumnRenamed("_found", POST).drop("_line")
 
 
 def posts(feed: DataFrame, value: str = "value") -> DataFrame:

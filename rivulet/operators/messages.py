@@ -5,25 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.functions.json import decode_reason, decoded_document, has_member, member_text, parse_single_value, payload_text
+from rivulet.functions.json import (BAD_JSON, BAD_UTF8, NOT_OBJECT, has_member, is_object, member_text, parse_wrapped,
+                                   payload_text, single_value)
 from rivulet.functions.posts import typed_post_columns
 from rivulet.functions.time import window_end, window_start
+from rivulet.operators.columns import evaluate_once
 
 DOC = "_doc"
 
 
 def with_decoded(log: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``reason`` (why the payload does not decode, or NULL) and ``_doc`` (the decoded object)."""
+    """Add ``reason`` (why the payload does not decode, or NULL) and ``_doc`` (the decoded object).
+
+    The payload is parsed once per row, however many later steps read the decoded object.
+    """
     text = payload_text(value)
-    parsed = log.withColumn("_parsed", parse_single_value(text))
-    return (parsed.withColumn("reason", decode_reason(value, "_parsed"))
+    wrapped = evaluate_once(log, _utf8=F.is_valid_utf8(text), _wrapped=parse_wrapped(text))
+    parsed = evaluate_once(wrapped, _parsed=single_value("_wrapped")).drop("_wrapped")
+    typed = evaluate_once(parsed, _object=is_object("_parsed"))
+    reason = (F.when(F.col(value).isNull(), F.lit(BAD_JSON))
+              .when(~F.col("_utf8"), F.lit(BAD_UTF8))
+              .when(F.col("_parsed").isNull(), F.lit(BAD_JSON))
+              .when(~F.col("_object"), F.lit(NOT_OBJECT)))
+    return (typed.withColumn("reason", reason)
             .withColumn(DOC, F.when(F.col("reason").isNull(), F.col("_parsed")))
-            .drop("_parsed"))
+            .drop("_utf8", "_parsed", "_object"))
 
 
 def decoded_only(log: DataFrame, value: str = "value") -> DataFrame:
     """Rows whose payload decodes, with the decoded object in ``_doc``."""
-    return log.withColumn(DOC, decoded_document(value)).where(F.col(DOC).isNotNull())
+    return with_decoded(log, value).where(F.col("reason").isNull()).drop("reason")
 
 
 def with_key(decoded: DataFrame, key: str = "source", out: str | None = None) -> DataFrame:

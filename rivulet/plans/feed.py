@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet import schemas
-from rivulet.functions.json import decoded_document, member_text
+from rivulet.functions.json import member_text
 from rivulet.functions.posts import text_post_columns
 from rivulet.operators import feed as ops
+from rivulet.operators.messages import DOC, with_decoded
 from rivulet.session import scratch_path
 from rivulet.sources.tables import read_feed as read_lines
 from rivulet.sources.tables import table_path
@@ -67,9 +68,8 @@ def filter_all_keywords(spark: SparkSession, tables_dir: str, rule: str = TWO_WO
 def read_published(spark: SparkSession, log_path: str) -> DataFrame:
     """A published log read back: the six fields decoded from each message as text, the message bytes and
     the publish time."""
-    log = spark.read.schema(schemas.PUBLISHED).parquet(log_path)
-    doc = decoded_document("value")
-    fields = text_post_columns(doc)
+    log = with_decoded(spark.read.schema(schemas.PUBLISHED).parquet(log_path))
+    fields = text_post_columns(DOC)
     return log.select(*[fields[n].alias(n) for n in TEXT_FIELDS], "value", "publish_time")
 
 
