@@ -69,3 +69,24 @@ def allow_lateness(spark: SparkSession, tables_dir: str, seconds: int = WINDOW_S
     rows = read_log(spark, tables_dir).select("message_id", "arrival_batch", "publish_time")
     classified = lateness.classify_rows(rows, seconds, lateness_seconds)
     return classified.select("message_id", "arrival_batch", "window_start", "status")
+
+
+# Reference SQL (DuckDB): each log row's lateness status, the watermark of a batch being the greatest
+# publish time of all earlier batches.
+ALLOW_LATENESS_SQL = """
+WITH per_batch AS (
+    SELECT arrival_batch, max(epoch_us(publish_time)) AS latest FROM topic_messages GROUP BY arrival_batch
+), marks AS (
+    SELECT arrival_batch,
+           max(latest) OVER (ORDER BY arrival_batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wm
+    FROM per_batch
+), rows AS (
+    SELECT m.message_id, m.arrival_batch,
+           epoch_us(m.publish_time) - ((epoch_us(m.publish_time) % 60000000) + 60000000) % 60000000 AS ws, marks.wm
+    FROM topic_messages m JOIN marks USING (arrival_batch)
+)
+SELECT message_id, arrival_batch, make_timestamp(ws) AS window_start,
+       CASE WHEN wm IS NULL OR wm < ws + 60000000 THEN 'on_time'
+            WHEN wm < ws + 65000000 THEN 'late' ELSE 'dropped' END AS status
+FROM rows
+"""

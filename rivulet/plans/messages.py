@@ -114,3 +114,12 @@ def reject_counts_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
     rejects = export_raw_rejects(spark, tables_dir)
     return (rejects.groupBy(F.date_trunc("hour", "publish_time").alias("hour_start"), "reason")
             .agg(F.count(F.lit(1)).alias("rejected"), F.countDistinct("message_id").alias("messages")))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names): each row with its 60-second window.
+TUMBLE_SQL = """
+SELECT message_id, publish_time,
+       make_timestamp(epoch_us(publish_time) - ((epoch_us(publish_time) % 60000000) + 60000000) % 60000000) AS window_start,
+       make_timestamp(epoch_us(publish_time) - ((epoch_us(publish_time) % 60000000) + 60000000) % 60000000 + 60000000) AS window_end
+FROM topic_messages
+"""

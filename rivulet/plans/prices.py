@@ -117,3 +117,25 @@ def replace_price_snapshot(spark: SparkSession, tables_dir: str, snapshot_path:
     final = rows.join(F.broadcast(latest_loadable(checked)), "bucket", "left_semi")
     snapshot.replace(final.orderBy("row_no").select(*schema.fieldNames()))
     return snapshot.read()
+
+
+# Reference SQL (DuckDB) for the price jobs; the run date is DuckDB's current_date.
+READ_BARS_SQL = "SELECT bar_date, ticker, close, adj_close FROM daily_bars"
+FILTER_TICKERS_SQL = "SELECT * FROM daily_bars WHERE ticker IN ('MSFT', 'AMZN', 'GOOGL')"
+FILTER_DATES_SQL = "SELECT * FROM daily_bars WHERE bar_date >= DATE '2023-01-01' AND bar_date < current_date"
+SELECT_MEASURE_SQL = "SELECT bar_date, ticker, fetched_at, adj_close AS price FROM daily_bars"
+PIVOT_PRICES_SQL = """
+WITH latest AS (
+    SELECT bar_date, ticker, CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END AS price,
+           row_number() OVER (PARTITION BY bar_date, ticker ORDER BY fetched_at DESC) AS pick
+    FROM daily_bars
+    WHERE ticker IN ('MSFT', 'AMZN', 'GOOGL') AND bar_date >= DATE '2023-01-01' AND bar_date < current_date
+)
+SELECT bar_date AS "Date",
+       max(price) FILTER (WHERE ticker = 'AMZN') AS "AMZN",
+       max(price) FILTER (WHERE ticker = 'GOOGL') AS "GOOGL",
+       max(price) FILTER (WHERE ticker = 'MSFT') AS "MSFT"
+FROM latest WHERE pick = 1 GROUP BY bar_date
+"""
+PIVOT_PRICES_FROM_FEBRUARY_SQL = PIVOT_PRICES_SQL.replace("DATE '2023-01-01'", "DATE '2023-02-01'")
+ORDER_BY_DATE_SQL = f'SELECT row_number() OVER (ORDER BY "Date") AS row_no, * FROM ({PIVOT_PRICES_SQL})'

@@ -29,5 +29,9 @@ def scratch(tmp_path):
 
 
 def tables_dir(scale: str) -> str:
-    """The folder of landed tables at ``scale`` (for example 'sf0.01'), under $TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    """The folder of landed tables at ``scale`` (for example 'sf0.01'), under $TEST_DATA_DIR; the test is
+    skipped when that folder is missing."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no tables at {folder}")
+    return folder
