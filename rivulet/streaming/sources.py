@@ -19,7 +19,8 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
 
 def _file_stream(spark: SparkSession, path: str, schema: StructType, fmt: str,
                  max_files_per_trigger: int | None) -> DataFrame:
-    """A stream over the files of folder ``path``; a single file is watched through its folder and name."""
+    """A stream over the files under folder ``path`` (subfolders included); a single file is watched through
+    its folder and name."""
     configure(spark)
     reader = spark.readStream.schema(schema).format(fmt)
     if max_files_per_trigger:
@@ -28,7 +29,7 @@ def _file_stream(spark: SparkSession, path: str, schema: StructType, fmt: str,
     if not _is_directory(spark, stripped) and "/" in stripped:
         folder, name = stripped.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).load(folder)
-    return reader.load(stripped)
+    return reader.option("recursiveFileLookup", "true").load(stripped)
 
 
 def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -41,8 +42,14 @@ def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
 
 
 def published_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A log written by ``rivulet.streaming.jobs.start_publish``: ``publish_time, value``."""
-    return _file_stream(spark, path, schemas.PUBLISHED, "parquet", max_files_per_trigger)
+    """A log written by ``rivulet.streaming.jobs.start_publish``, in the shape of the message log.
+
+    Our file log keeps ``publish_time, value`` only; it assigns no broker ids or delivery batches, so
+    ``message_id`` and ``arrival_batch`` are NULL.
+    """
+    stream = _file_stream(spark, path, schemas.PUBLISHED, "parquet", max_files_per_trigger)
+    return stream.select(F.lit(None).cast("bigint").alias("message_id"), "publish_time",
+                         F.lit(None).cast("bigint").alias("arrival_batch"), "value")
 
 
 def feed_table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
