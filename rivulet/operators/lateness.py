@@ -45,7 +45,7 @@ def batch_watermarks(per_batch_max: DataFrame, batch: str = "arrival_batch",
 def classify_rows(rows: DataFrame, seconds: int = 60, lateness_seconds: int = 5,
                   batch: str = "arrival_batch", time: str = "publish_time") -> DataFrame:
     """Every row with ``window_start``, ``window_end`` and its ``status``; the watermark uses all rows."""
-    per_batch = rows.groupBy(batch).agg(F.max(time).alias("_latest"))
+    per_batch = materialize(rows.groupBy(batch).agg(F.max(time).alias("_latest")))
     marks = batch_watermarks(per_batch, batch)
     windowed = (rows.withColumn("window_start", window_start(time, seconds))
                 .withColumn("window_end", window_end("window_start", seconds)))

@@ -44,19 +44,20 @@ def pivot_prices(bars: DataFrame, tickers=DEFAULT_TICKERS, measure: str = DEFAUL
     """One row per date on which any of ``tickers`` has a bar; ``Date`` then one column per ticker in
     alphabetical order.
 
-    A cell is the measure of that date and ticker's most recently fetched bar; NaN, NULL or no bar give
-    NULL. This equals a full outer join of the per-ticker series on date, done as one aggregation grouped by
-    date with partial aggregation before the exchange.
+    A cell is the measure of that date and ticker's most recently fetched bar (``max_by`` over the fetch
+    time); NaN, NULL or no bar give NULL. This equals a full outer join of the per-ticker series on date, done
+    as one hash aggregation grouped by date with partial aggregation before the exchange.
     """
     tickers = sorted(set(tickers))
     price = F.when(~F.isnan(measure), F.col(measure))
-    latest = {
-        t: F.max(F.when(F.col("ticker") == F.lit(t), F.struct(F.col("fetched_at").alias("f"), price.alias("p"))))
-        for t in tickers
-    }
+
+    def latest(ticker: str) -> Column:
+        mine = F.col("ticker") == F.lit(ticker)
+        return F.max_by(F.when(mine, price), F.when(mine, F.col("fetched_at")))
+
     return (filter_tickers(bars, tickers)
             .groupBy(F.col("bar_date").alias("Date"))
-            .agg(*[c.getField("p").cast("double").alias(t) for t, c in latest.items()]))
+            .agg(*[latest(t).cast("double").alias(t) for t in tickers]))
 
 
 def order_by_date(prices: DataFrame) -> DataFrame:

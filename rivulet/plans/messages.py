@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rivulet import schemas
 from rivulet.functions.time import processing_clock
 from rivulet.operators import messages as ops
+from rivulet.operators.joins import materialize
 from rivulet.session import scratch_path
 from rivulet.sources import sinks
 from rivulet.sources.tables import read_messages as read_log
@@ -102,7 +103,7 @@ def export_raw_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def append_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the accepted raw posts twice to a new table (created by the first append) and read it back,
     showing that appends neither deduplicate nor rewrite."""
-    accepted = export_raw_batch(read_log(spark, tables_dir))[0]
+    accepted = materialize(export_raw_batch(read_log(spark, tables_dir))[0])
     out = scratch_path(spark, "raw-append")
     sinks.append_table(accepted, out, schemas.RAW_POST)
     sinks.append_table(accepted, out, schemas.RAW_POST)
