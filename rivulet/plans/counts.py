@@ -20,10 +20,11 @@ LATENESS_SECONDS = 5
 
 
 def counted_groups(spark: SparkSession, tables_dir: str, key: str = "source", seconds: int = WINDOW_SECONDS,
-                   lateness_seconds: int = LATENESS_SECONDS, count: str = "tweet_count") -> DataFrame:
+                   lateness_seconds: int = LATENESS_SECONDS, count: str = "tweet_count",
+                   watermark: str = "event_time") -> DataFrame:
     """Counted rows reduced to (delivery batch, window, key) with each group's lateness status."""
     counted = ops.counted_messages(read_log(spark, tables_dir), key)
-    return lateness.classify_groups(counted, [key], seconds, lateness_seconds, count=count)
+    return lateness.classify_groups(counted, [key], seconds, lateness_seconds, count=count, watermark=watermark)
 
 
 def windowed_counts(spark: SparkSession, tables_dir: str, seconds: int = WINDOW_SECONDS,
@@ -35,6 +36,17 @@ def windowed_counts(spark: SparkSession, tables_dir: str, seconds: int = WINDOW_
     return final.withColumn("processing_time", processing_clock(clock))
 
 
+def windowed_counts_broker_watermark(spark: SparkSession, tables_dir: str, seconds: int = WINDOW_SECONDS,
+                                     lateness_seconds: int = LATENESS_SECONDS, clock=None) -> DataFrame:
+    """The windowed counts as a runner reading from a message broker decides them: its watermark is the
+    broker's backlog estimate, the publish time of the oldest message not yet acknowledged, instead of the
+    greatest publish time delivered so far. A message delivered late holds the watermark back, so it is not
+    dropped for arriving behind newer ones."""
+    groups = counted_groups(spark, tables_dir, "source", seconds, lateness_seconds, watermark="backlog")
+    final = lateness.final_counts(groups, ["source"])
+    return final.withColumn("processing_time", processing_clock(clock))
+
+
 def windowed_counts_legacy(spark: SparkSession, tables_dir: str, clock=None) -> DataFrame:
     """The windowed counts in the original three-column layout: processing time, source, count."""
     return windowed_counts(spark, tables_dir, clock=clock).select("processing_time", "source", "tweet_count")

@@ -31,6 +31,7 @@ RECORDS = T.StructType([
     T.StructField("fields", T.ArrayType(T.ArrayType(T.StringType()))),
     T.StructField("lines", T.ArrayType(T.LongType())),
     T.StructField("broken", T.BooleanType()),
+    T.StructField("header", T.StringType()),
 ])
 
 
@@ -41,10 +42,11 @@ def _record_splitter():
     import io
 
     def split_records(text):
-        """CSV records of ``text`` with the physical line each starts on; ``broken`` when quoting is broken
-        (the records before the break are kept, and the broken one is a NULL record)."""
+        """CSV records of ``text`` with the physical line each starts on, ``broken`` when quoting is broken
+        (the records before the break are kept, and the broken one is a NULL record), and the first line as
+        written."""
         if text is None:
-            return [], [], False
+            return [], [], False, None
         fields, lines = [], []
         reader = csv.reader(io.StringIO(text, newline=""), strict=True)
         start = 1
@@ -61,7 +63,8 @@ def _record_splitter():
         while fields and fields[-1] == []:
             fields.pop()
             lines.pop()
-        return fields, lines, broken
+        header = text.split("\n", 1)[0].removesuffix("\r")
+        return fields, lines, broken, header
 
     return split_records
 
@@ -79,6 +82,7 @@ def _records_udf():
             "fields": [p[0] for p in parts],
             "lines": [p[1] for p in parts],
             "broken": [p[2] for p in parts],
+            "header": [p[3] for p in parts],
         })
 
     return csv_records
@@ -104,8 +108,7 @@ def checked_objects(objects: DataFrame, tickers=DEFAULT_TICKERS, content: str =
     parsed = objects.withColumn("_csv", _records_udf()(content))
     records = F.col("_csv.fields")
     lines = F.col("_csv.lines")
-    header_ok = (F.size(records) > F.lit(0)) & F.coalesce(
-        F.get(records, 0) == F.array(*[F.lit(h) for h in header]), F.lit(False))
+    header_ok = (F.size(records) > F.lit(0)) & F.coalesce(F.col("_csv.header") == F.lit(",".join(header)), F.lit(False))
     data = F.slice(records, 2, F.greatest(F.size(records) - F.lit(1), F.lit(0)))
     data_lines = F.slice(lines, 2, F.greatest(F.size(lines) - F.lit(1), F.lit(0)))
     problems = F.filter(

@@ -105,6 +105,7 @@ OBJECTS = [
     ("h", dt.datetime(2023, 3, 8), "Date,AMZN,GOOGL,MSFT\n2023-02-30,1,2,3\n"),
     ("i", dt.datetime(2023, 3, 8), "Date,AMZN,GOOGL,MSFT\n2023-01-03,\"1\n\",2,3\n2023-01-04,x,2,3\n"),
     ("j", dt.datetime(2023, 3, 9), ""),
+    ("k", dt.datetime(2023, 3, 9), '"Date",AMZN,GOOGL,MSFT\n2023-01-03,1,2,3\n'),
 ]
 
 
@@ -116,10 +117,11 @@ def test_staged_objects_load_or_reject(spark):
                       ("c", 1): (D(2023, 1, 3), 1.0, 2.0, 3.0)}
     rejects = {r["bucket"]: (r["line_no"], r["reason"]) for r in staged_csv.rejected_objects(checked).collect()}
     assert rejects == {"b": (2, "bad_value"), "d": (1, "bad_header"), "e": (3, "bad_field_count"),
-                       "f": (2, "bad_value"), "h": (2, "bad_value"), "i": (4, "bad_value"), "j": (1, "bad_header")}
+                       "f": (2, "bad_value"), "h": (2, "bad_value"), "i": (4, "bad_value"), "j": (1, "bad_header"),
+                       "k": (1, "bad_header")}
 
 
 def test_split_records_keeps_quoted_newlines():
-    fields, lines, broken = staged_csv.split_records('a,b\n"x\ny","q""z"\n\n')
-    assert fields == [["a", "b"], ["x\ny", 'q"z']] and lines == [1, 2] and not broken
+    fields, lines, broken, header = staged_csv.split_records('a,b\r\n"x\ny","q""z"\n\n')
+    assert fields == [["a", "b"], ["x\ny", 'q"z']] and lines == [1, 2] and not broken and header == "a,b"
     assert staged_csv.split_records('a\n"open')[2]
