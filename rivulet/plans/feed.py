@@ -100,3 +100,14 @@ def feed_to_raw_table(spark: SparkSession, tables_dir: str, keyword: str = FEED_
                                      out + "-checkpoint", keyword, out + "-rejects", trigger={"availableNow": True})
     jobs.run_until_caught_up(queries)
     return spark.read.schema(schemas.RAW_POST).parquet(out)
+
+
+def feed_line_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed lines received more than once — replays after a reconnect, retried uploads — with how many times,
+    in how many landed files, and when first and last. Keep-alive and broken lines are included; a very
+    common line is aggregated partially on every task before the shuffle."""
+    lines = read_lines(spark, tables_dir)
+    repeats = (lines.groupBy("value")
+               .agg(F.count(F.lit(1)).alias("receipts"), F.countDistinct("landed_file").alias("files"),
+                    F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received")))
+    return repeats.where(F.col("receipts") > 1)

@@ -139,3 +139,15 @@ FROM latest WHERE pick = 1 GROUP BY bar_date
 """
 PIVOT_PRICES_FROM_FEBRUARY_SQL = PIVOT_PRICES_SQL.replace("DATE '2023-01-01'", "DATE '2023-02-01'")
 ORDER_BY_DATE_SQL = f'SELECT row_number() OVER (ORDER BY "Date") AS row_no, * FROM ({PIVOT_PRICES_SQL})'
+
+
+def bar_revisions(spark: SparkSession, tables_dir: str, measure: str = ops.DEFAULT_MEASURE) -> DataFrame:
+    """Bars fetched at more than one time for the same date and ticker, with the first and the latest value of
+    ``measure``; the snapshot keeps the latest. Exact repeats of one fetch are not revisions."""
+    bars = read_bar_table(spark, tables_dir)
+    versions = (bars.groupBy("bar_date", "ticker")
+                .agg(F.count(F.lit(1)).alias("fetches"), F.countDistinct("fetched_at").alias("versions"),
+                     F.min("fetched_at").alias("first_fetched"), F.max("fetched_at").alias("last_fetched"),
+                     F.min_by(measure, "fetched_at").alias("first_value"),
+                     F.max_by(measure, "fetched_at").alias("latest_value")))
+    return versions.where(F.col("versions") > 1)
