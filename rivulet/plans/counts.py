@@ -8,7 +8,6 @@ the same way every time. ``rivulet.streaming.jobs.start_windowed_counts`` is the
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rivulet.functions.time import processing_clock
 from rivulet.operators import lateness

@@ -141,6 +141,3 @@ def run_until_caught_up(queries: list[StreamingQuery]) -> None:
         if q.exception() is not None:
             raise RuntimeError(str(q.exception()))
 
-
-__all__ = ["start_export_raw", "start_windowed_counts", "start_publish", "start_feed_to_raw",
-           "start_copy", "run_until_caught_up", "feed_messages", "fail_on"]

@@ -1,6 +1,5 @@
 """Monitoring jobs over the landed tables, against pandas brute force."""
 
-import collections
 import math
 
 import pandas as pd

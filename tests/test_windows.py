@@ -7,7 +7,6 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from rivulet import schemas
 from rivulet.functions.time import processing_clock, window_start
@@ -15,7 +14,6 @@ from rivulet.operators import lateness
 from rivulet.operators import messages as ops
 from rivulet.operators.ordered import number_rows, prior_max
 from rivulet.streaming import jobs
-from rivulet.streaming.sources import message_stream
 from tests.helpers import log_frame, t
 
 # Delivery batches of a made-up stream: (seconds after 2024-01-01, source) per batch.
