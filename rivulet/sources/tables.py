@@ -23,14 +23,27 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, schema: StructTy
     return reader.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input over the session's default parallelism when its files give fewer input splits.
+
+    Parsing payloads is the costly step of most jobs, and it runs per input split. A large input has many
+    splits and is returned unchanged, without a shuffle; only an input smaller than the cluster (a few files
+    or row groups) is round-robined, which is cheap exactly because it is small.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The message log: ``message_id, publish_time, arrival_batch, value``."""
-    return read_table(spark, tables_dir, "topic_messages", schemas.LOG)
+    return spread(read_table(spark, tables_dir, "topic_messages", schemas.LOG))
 
 
 def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed feed lines: ``received_at, landed_file, value``."""
-    return read_table(spark, tables_dir, "feed_responses", schemas.FEED)
+    return spread(read_table(spark, tables_dir, "feed_responses", schemas.FEED))
 
 
 def read_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
