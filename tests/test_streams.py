@@ -103,3 +103,28 @@ def test_text_feed_stream_picks_up_new_files(spark, scratch):
     query.stop()
     values = sorted(r["value"] for r in spark.read.parquet(f"{scratch}/lines").collect())
     assert values == sorted(LINES)
+
+
+def test_live_counts_quarantine_and_legacy_layout(spark, scratch):
+    log_dir = f"{scratch}/log"
+    rows = [(1, t(1), 0, post()), (2, t(2), 0, "{'source': 'web'}"), (3, t(3), 0, json.dumps({"id": "1"})),
+            (4, t(4), 0, post(source="ios")), (5, t(200), 1, post())]
+    write_log(spark, log_dir, "part1", rows)
+    queries = jobs.start_windowed_counts(message_stream(spark, log_dir), f"{scratch}/counts", f"{scratch}/ck",
+                                         on_error="quarantine", rejects_path=f"{scratch}/rejects",
+                                         with_bounds=False, trigger={"availableNow": True})
+    jobs.run_until_caught_up(queries)
+    counts = spark.read.schema(schemas.LEGACY_COUNTS).parquet(f"{scratch}/counts")
+    assert counts.columns == ["processing_time", "source", "tweet_count"]
+    assert sorted((r["source"], r["tweet_count"]) for r in counts.collect()) == [("ios", 1), ("web", 1)]
+    rejects = sorted((r["message_id"], r["reason"]) for r in spark.read.parquet(f"{scratch}/rejects").collect())
+    assert rejects == [(2, "bad_json"), (3, "no_source")]
+
+
+def test_command_line_runs_a_job_once(spark, scratch):
+    from rivulet.__main__ import main
+    write_log(spark, f"{scratch}/log", "part1", [(1, t(1), 0, post()), (2, t(100), 1, post())])
+    main(["windowed-counts", "--log", f"{scratch}/log", "--table", f"{scratch}/counts", "--checkpoint",
+          f"{scratch}/ck", "--window-seconds", "30", "--once"])
+    got = [(r["window_start"], r["tweet_count"]) for r in spark.read.parquet(f"{scratch}/counts").collect()]
+    assert got == [(t(0), 1)]
