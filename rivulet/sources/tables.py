@@ -23,27 +23,41 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, schema: StructTy
     return reader.parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input over the session's default parallelism when its files give fewer input splits.
+# Largest input, in bytes, that is spread by a round-robin shuffle when it has too few input splits.
+SPREAD_MAX_BYTES = 8 * 1024 ** 3
+
+
+def _total_bytes(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(p).getLength()
+
+
+def spread(df: DataFrame, path: str) -> DataFrame:
+    """Spread a batch input read from ``path`` over the session's default parallelism when its files give
+    fewer input splits and it holds at most ``SPREAD_MAX_BYTES``.
 
     Parsing payloads is the costly step of most jobs, and it runs per input split. A large input has many
-    splits and is returned unchanged, without a shuffle; only an input smaller than the cluster (a few files
-    or row groups) is round-robined, which is cheap exactly because it is small.
+    splits and is returned unchanged, without a shuffle; only a small input (a few files or row groups) is
+    round-robined, which is cheap exactly because its size is bounded.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    spark = df.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target and _total_bytes(spark, path) <= SPREAD_MAX_BYTES:
         return df.repartition(target)
     return df
 
 
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The message log: ``message_id, publish_time, arrival_batch, value``."""
-    return spread(read_table(spark, tables_dir, "topic_messages", schemas.LOG))
+    path = table_path(tables_dir, "topic_messages")
+    return spread(read_table(spark, tables_dir, "topic_messages", schemas.LOG), path)
 
 
 def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed feed lines: ``received_at, landed_file, value``."""
-    return spread(read_table(spark, tables_dir, "feed_responses", schemas.FEED))
+    path = table_path(tables_dir, "feed_responses")
+    return spread(read_table(spark, tables_dir, "feed_responses", schemas.FEED), path)
 
 
 def read_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
