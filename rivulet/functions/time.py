@@ -41,3 +41,15 @@ def processing_clock(clock=None) -> Column:
     timezone-aware ``datetime`` or an ISO-8601 string with a zone)."""
     now = F.current_timestamp() if clock is None else _instant(clock)
     return F.date_trunc("second", now)
+
+
+def as_of_date(clock=None) -> Column:
+    """The run date: today's date at UTC, or the date of the injected ``clock`` (a ``datetime.date``, a
+    timezone-aware ``datetime`` or an ISO-8601 string)."""
+    if clock is None:
+        return F.to_date(F.current_timestamp())
+    if isinstance(clock, dt.datetime):
+        return F.to_date(_instant(clock))
+    if isinstance(clock, dt.date):
+        return F.lit(clock)
+    return F.to_date(F.lit(str(clock)).cast("timestamp"))

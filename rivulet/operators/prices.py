@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rivulet.functions.time import as_of_date
 from rivulet.operators.ordered import number_rows
 
 # The tickers the price snapshot tracks, and the measure it keeps.
@@ -19,7 +20,7 @@ FEBRUARY_START = dt.date(2023, 2, 1)
 
 def _date(value) -> Column:
     if value is None:
-        return F.current_date()
+        return as_of_date()
     if isinstance(value, Column):
         return value
     return F.lit(value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value)))
@@ -31,7 +32,7 @@ def filter_tickers(bars: DataFrame, tickers=DEFAULT_TICKERS) -> DataFrame:
 
 
 def filter_dates(bars: DataFrame, start=DEFAULT_START, end=None, date: str = "bar_date") -> DataFrame:
-    """Rows with ``start <= date < end``; ``end`` defaults to the run date (session time zone UTC)."""
+    """Rows with ``start <= date < end``; ``end`` defaults to the run date at UTC (``as_of_date``)."""
     return bars.where((F.col(date) >= _date(start)) & (F.col(date) < _date(end)))
 
 
