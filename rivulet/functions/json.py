@@ -49,30 +49,10 @@ def is_object(doc) -> Column:
 
 
 def payload_text(value) -> Column:
-    """Payload bytes as text; invalid UTF-8 is caught by ``decode_reason``."""
+    """Payload bytes as text; invalid UTF-8 is flagged by ``F.is_valid_utf8`` before the text is trusted."""
     return _col(value).cast("string")
 
 
-def decode_reason(value, doc) -> Column:
-    """Why payload bytes ``value`` fail to decode into ``doc`` (from ``parse_single_value``), or NULL.
-
-    The first that applies of 'bad_utf8', 'bad_json' (not exactly one JSON value, including empty or
-    blank payloads) and 'not_object' (an array, string, number, boolean or null).
-    """
-    text = payload_text(value)
-    return (F.when(text.isNull(), F.lit(BAD_JSON))
-            .when(~F.is_valid_utf8(text), F.lit(BAD_UTF8))
-            .when(_col(doc).isNull(), F.lit(BAD_JSON))
-            .when(~is_object(doc), F.lit(NOT_OBJECT)))
-
-
-def decoded_document(value) -> Column:
-    """The decoded object of payload bytes, NULL for any payload that does not decode."""
-    text = payload_text(value)
-    doc = parse_single_value(text)
-    return F.when(F.is_valid_utf8(text) & is_object(doc), doc)
-
-
 def _path(name: str) -> str:
     return "$['" + name.replace("'", "\\'") + "']"
 

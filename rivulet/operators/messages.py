@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from rivulet.functions.json import (BAD_JSON, BAD_UTF8, NOT_OBJECT, has_member, is_object, member_text, parse_wrapped,
                                    payload_text, single_value)
 from rivulet.functions.posts import typed_post_columns
-from rivulet.schemas import RAW_POST
 from rivulet.functions.time import window_end, window_start
 from rivulet.operators.columns import evaluate_once
+from rivulet.schemas import RAW_POST
 
 DOC = "_doc"
 
@@ -23,12 +23,12 @@ def with_decoded(log: DataFrame, value: str = "value") -> DataFrame:
     text = payload_text(value)
     wrapped = evaluate_once(log, _utf8=F.is_valid_utf8(text), _wrapped=parse_wrapped(text))
     parsed = evaluate_once(wrapped, _parsed=single_value("_wrapped")).drop("_wrapped")
-    typed = evaluate_once(parsed, _object=is_object("_parsed"))
+    checked = evaluate_once(parsed, _object=is_object("_parsed"))
     reason = (F.when(F.col(value).isNull(), F.lit(BAD_JSON))
               .when(~F.col("_utf8"), F.lit(BAD_UTF8))
               .when(F.col("_parsed").isNull(), F.lit(BAD_JSON))
               .when(~F.col("_object"), F.lit(NOT_OBJECT)))
-    return (typed.withColumn("reason", reason)
+    return (checked.withColumn("reason", reason)
             .withColumn(DOC, F.when(F.col("reason").isNull(), F.col("_parsed")))
             .drop("_utf8", "_parsed", "_object"))
 
