@@ -82,7 +82,7 @@ def allow_lateness(spark: SparkSession, tables_dir: str, seconds: int = WINDOW_S
     return classified.select("message_id", "arrival_batch", "window_start", "status")
 
 
-# Reference SQL (DuckDB): each log row's lateness status, the watermark of a batch being the greatest
+# What `allow_lateness` returns, stated in SQL for DuckDB: each log row's status, the watermark of a batch being the greatest
 # publish time of all earlier batches.
 ALLOW_LATENESS_SQL = """
 WITH per_batch AS (

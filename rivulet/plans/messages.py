@@ -117,7 +117,7 @@ def reject_counts_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rejected"), F.countDistinct("message_id").alias("messages")))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names): each row with its 60-second window.
+# What `tumble` returns, stated in SQL for DuckDB over the tables as views: each row with its 60-second window.
 TUMBLE_SQL = """
 SELECT message_id, publish_time,
        make_timestamp(epoch_us(publish_time) - ((epoch_us(publish_time) % 60000000) + 60000000) % 60000000) AS window_start,

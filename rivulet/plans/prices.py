@@ -119,7 +119,7 @@ def replace_price_snapshot(spark: SparkSession, tables_dir: str, snapshot_path:
     return snapshot.read()
 
 
-# Reference SQL (DuckDB) for the price jobs; the run date is DuckDB's current_date.
+# What the price jobs return, stated in SQL for DuckDB; the run date is DuckDB's current_date.
 READ_BARS_SQL = "SELECT bar_date, ticker, close, adj_close FROM daily_bars"
 FILTER_TICKERS_SQL = "SELECT * FROM daily_bars WHERE ticker IN ('MSFT', 'AMZN', 'GOOGL')"
 FILTER_DATES_SQL = "SELECT * FROM daily_bars WHERE bar_date >= DATE '2023-01-01' AND bar_date < current_date"

@@ -1,4 +1,4 @@
-"""Jobs compared with their reference SQL, run by DuckDB over the landed tables at sf0.01."""
+"""Jobs compared with the SQL that states what they return, run by DuckDB over the landed tables."""
 
 import pytest
 
@@ -23,6 +23,6 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, job, sql, scale):
+def test_job_matches_its_sql(spark, job, sql, scale):
     folder = tables_dir(scale)
     assert_same(job(spark, folder), folder, sql)
