@@ -14,6 +14,7 @@ from rivulet.operators import lateness
 from rivulet.operators import messages as ops
 from rivulet.sources.tables import read_messages as read_log
 
+# Default window length and allowed lateness of the count job, in seconds.
 WINDOW_SECONDS = 60
 LATENESS_SECONDS = 5
 
