@@ -48,6 +48,12 @@ def is_object(doc) -> Column:
     return F.coalesce(F.schema_of_variant(_col(doc)).startswith("OBJECT"), F.lit(False))
 
 
+def starts_an_object(text) -> Column:
+    """For text already known to hold exactly one JSON value: whether that value is an object, read from its
+    first character after JSON white space (an object is the only value that starts with a brace)."""
+    return F.coalesce(F.ltrim(_col(text), F.lit(" \t\n\r")).startswith("{"), F.lit(False))
+
+
 def payload_text(value) -> Column:
     """Payload bytes as text; invalid UTF-8 is flagged by ``F.is_valid_utf8`` before the text is trusted."""
     return _col(value).cast("string")

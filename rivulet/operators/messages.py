@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.functions.json import (BAD_JSON, BAD_UTF8, NOT_OBJECT, has_member, is_object, member_text, parse_wrapped,
-                                   payload_text, single_value)
+from rivulet.functions.json import (BAD_JSON, BAD_UTF8, NOT_OBJECT, has_member, member_text, parse_wrapped,
+                                   payload_text, single_value, starts_an_object)
 from rivulet.functions.posts import typed_post_columns
 from rivulet.functions.time import window_end, window_start
 from rivulet.operators.columns import evaluate_once
@@ -23,7 +23,7 @@ def with_decoded(log: DataFrame, value: str = "value") -> DataFrame:
     text = payload_text(value)
     wrapped = evaluate_once(log, _utf8=F.is_valid_utf8(text), _wrapped=parse_wrapped(text))
     parsed = evaluate_once(wrapped, _parsed=single_value("_wrapped")).drop("_wrapped")
-    checked = evaluate_once(parsed, _object=is_object("_parsed"))
+    checked = parsed.withColumn("_object", starts_an_object(text))
     reason = (F.when(F.col(value).isNull(), F.lit(BAD_JSON))
               .when(~F.col("_utf8"), F.lit(BAD_UTF8))
               .when(F.col("_parsed").isNull(), F.lit(BAD_JSON))
