@@ -44,8 +44,9 @@ def parse_single_value(text) -> Column:
 
 
 def is_object(doc) -> Column:
-    """Whether a VARIANT holds a JSON object (NULL input gives false)."""
-    return F.coalesce(F.schema_of_variant(_col(doc)).startswith("OBJECT"), F.lit(False))
+    """Whether a VARIANT holds a JSON object (NULL input gives false): only an object casts to an empty
+    struct, and the cast converts no members."""
+    return F.coalesce(F.try_variant_get(_col(doc), "$", "struct<>").isNotNull(), F.lit(False))
 
 
 def starts_an_object(text) -> Column:
