@@ -200,3 +200,32 @@ def test_live_stream_fails_on_bad_message_by_default(spark, scratch):
         query.awaitTermination()
         if query.exception():
             raise RuntimeError(str(query.exception()))
+
+
+def test_live_counts_match_the_replay_on_logged_batches(spark, scratch):
+    from tests.conftest import tables_dir
+    log = spark.read.schema(schemas.LOG).parquet(f"{tables_dir('sf0.01')}/topic_messages.parquet")
+    first = sorted(r[0] for r in log.select("arrival_batch").distinct().collect())[:25]
+    part = log.where(F.col("arrival_batch").isin(first))
+    log_dir, table = f"{scratch}/log", f"{scratch}/counts"
+    os.makedirs(log_dir)
+    query = None
+    for b in first:
+        part.where(F.col("arrival_batch") == b).coalesce(1).write.parquet(f"{log_dir}/batch={b:05d}")
+        if query is None:
+            query = jobs.start_windowed_counts(
+                spark.readStream.schema(schemas.LOG).option("maxFilesPerTrigger", 1)
+                .option("recursiveFileLookup", "true").parquet(log_dir),
+                table, f"{scratch}/ck", on_error="quarantine", rejects_path=f"{scratch}/rejects")
+        for q in query:
+            q.processAllAvailable()
+    for q in query:
+        q.stop()
+    live = {(r["window_start"], r["source"]): r["tweet_count"]
+            for r in spark.read.schema(schemas.COUNTS).parquet(table).collect()}
+    counted = ops.counted_messages(part)
+    closed_before = counted.agg(F.max("publish_time")).first()[0] - dt.timedelta(seconds=5)
+    final = lateness.final_counts(lateness.classify_groups(counted, ["source"], 60, 5), ["source"])
+    replayed = {(r["window_start"], r["source"]): r["tweet_count"]
+                for r in final.where(F.col("window_end") <= F.lit(closed_before)).collect()}
+    assert live == replayed and len(live) > 10
