@@ -124,3 +124,15 @@ SELECT message_id, publish_time,
        make_timestamp(epoch_us(publish_time) - ((epoch_us(publish_time) % 60000000) + 60000000) % 60000000 + 60000000) AS window_end
 FROM topic_messages
 """
+
+
+def resent_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payloads the publisher sent more than once, under different message ids, with how many ids, how many
+    log rows, and the first and last publish time. Each re-send is counted again by the windowed counts,
+    so this measures how much they inflate them. Payloads are compared byte for byte; a very common payload
+    is aggregated partially on every task before the shuffle."""
+    log = read_log(spark, tables_dir)
+    resends = (log.groupBy("value")
+               .agg(F.countDistinct("message_id").alias("message_ids"), F.count(F.lit(1)).alias("rows"),
+                    F.min("publish_time").alias("first_publish"), F.max("publish_time").alias("last_publish")))
+    return resends.where(F.col("message_ids") > 1)

@@ -42,3 +42,19 @@ def test_bar_revisions(spark, scale):
     assert set(got) == set(want) and got
     same = lambda a, b: (a is None or (isinstance(a, float) and math.isnan(a))) and (b is None or math.isnan(b)) or a == b
     assert all(got[k][0] == want[k][0] and same(got[k][1], want[k][1]) and same(got[k][2], want[k][2]) for k in want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_resent_posts(spark, scale):
+    from rivulet.plans.messages import resent_posts
+    folder = tables_dir(scale)
+    log = pd.read_parquet(f"{folder}/topic_messages.parquet")
+    log["payload"] = log["value"].map(bytes)
+    want = {}
+    for payload, group in log.groupby("payload"):
+        if group["message_id"].nunique() > 1:
+            want[payload] = (group["message_id"].nunique(), len(group), _ts(group["publish_time"].min()),
+                             _ts(group["publish_time"].max()))
+    got = {bytes(r["value"]): (r["message_ids"], r["rows"], r["first_publish"], r["last_publish"])
+           for r in resent_posts(spark, folder).collect()}
+    assert got == want and got
