@@ -23,6 +23,8 @@ def _parser() -> argparse.ArgumentParser:
         p = sub.add_parser(name, help=help_text)
         p.add_argument("--checkpoint", required=True, help="checkpoint folder on shared storage")
         p.add_argument("--once", action="store_true", help="process what has landed, then stop")
+        p.add_argument("--max-files-per-trigger", type=int,
+                       help="files per micro-batch, to bound each batch of a backfill; counts see each as one delivery")
         return p
 
     counts = streaming("windowed-counts", "messages per key per tumbling window, appended once per window")
@@ -66,15 +68,18 @@ def main(argv: list[str] | None = None) -> None:
         return
     trigger = {"availableNow": True} if args.once else None
     if args.job == "windowed-counts":
+        log = sources.message_stream(spark, args.log, args.max_files_per_trigger)
         queries = jobs.start_windowed_counts(
-            sources.message_stream(spark, args.log), args.table, args.checkpoint, seconds=args.window_seconds,
-            lateness_seconds=args.lateness_seconds, key=args.key, on_error=args.on_error,
-            rejects_path=args.rejects, with_bounds=not args.legacy, trigger=trigger)
+            log, args.table, args.checkpoint, seconds=args.window_seconds, lateness_seconds=args.lateness_seconds,
+            key=args.key, on_error=args.on_error, rejects_path=args.rejects, with_bounds=not args.legacy,
+            trigger=trigger)
     elif args.job == "export-raw":
-        queries = jobs.start_export_raw(sources.message_stream(spark, args.log), args.table, args.checkpoint,
-                                        on_error=args.on_error, rejects_path=args.rejects, trigger=trigger)
+        log = sources.message_stream(spark, args.log, args.max_files_per_trigger)
+        queries = jobs.start_export_raw(log, args.table, args.checkpoint, on_error=args.on_error,
+                                        rejects_path=args.rejects, trigger=trigger)
     else:
-        lines = (sources.feed_text_stream if args.text else sources.feed_table_stream)(spark, args.feed)
+        reader = sources.feed_text_stream if args.text else sources.feed_table_stream
+        lines = reader(spark, args.feed, args.max_files_per_trigger)
         queries = [jobs.start_publish(lines, args.log, args.checkpoint, rule=args.keyword, trigger=trigger)]
     jobs.run_until_caught_up(queries)
 
