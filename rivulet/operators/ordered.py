@@ -40,7 +40,8 @@ def number_rows(df: DataFrame, order: list, group: list[Column | str], out: str
 
     ``group`` names coarse columns whose order agrees with ``order`` (for example the month of a date, or the
     file and block a line was read from). Positions inside a group come from a window over that group only;
-    each group's offset is the number of rows in earlier groups, taken from one row per group.
+    each group's offset is the number of rows in earlier groups, taken from one row per group. A NULL group
+    sorts first, as in an ascending sort.
     """
     group_cols = [F.col(g) if isinstance(g, str) else g for g in group]
     names = [f"_group_{i}" for i in range(len(group_cols))]
@@ -48,9 +49,13 @@ def number_rows(df: DataFrame, order: list, group: list[Column | str], out: str
     earlier = Window.orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (keyed.groupBy(*names).agg(F.count(F.lit(1)).alias("_rows"))
                .withColumn("_offset", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
-               .select(*names, "_offset"))
+               .select(*[F.col(n).alias("_of" + n) for n in names], "_offset"))
     local = F.row_number().over(Window.partitionBy(*names).orderBy(*order))
     numbered = keyed.withColumn("_local", local)
-    joined = join_small(numbered, offsets, names, "inner")
+    same_group = None
+    for n in names:
+        test = F.col(n).eqNullSafe(F.col("_of" + n))
+        same_group = test if same_group is None else same_group & test
+    joined = join_small(numbered, offsets, same_group, "inner")
     return (joined.withColumn(out, (F.col("_offset") + F.col("_local")).cast("bigint"))
-            .drop(*names, "_offset", "_local"))
+            .drop(*names, *["_of" + n for n in names], "_offset", "_local"))

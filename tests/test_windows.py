@@ -149,6 +149,10 @@ def test_prior_max_and_numbering_across_blocks(spark):
     assert got == want
     numbered = number_rows(df, ["k"], [F.floor(F.col("k") / 50)]).collect()
     assert sorted((r["row_no"], r["k"]) for r in numbered) == list(enumerate(range(0, 500, 3), start=1))
+    with_null = df.union(spark.createDataFrame([(None, 1.0), (None, 2.0)], "k bigint, v double"))
+    numbered = number_rows(with_null, ["k", "v"], [F.floor(F.col("k") / 50)]).collect()
+    assert sorted((r["row_no"], r["k"]) for r in numbered) == [(1, None), (2, None)] + list(
+        enumerate(range(0, 500, 3), start=3))
 
 
 def test_processing_clock_injected_and_whole_seconds(spark):
