@@ -83,8 +83,8 @@ def allow_lateness(spark: SparkSession, tables_dir: str, seconds: int = WINDOW_S
     return classified.select("message_id", "arrival_batch", "window_start", "status")
 
 
-# What `allow_lateness` returns, stated in SQL for DuckDB: each log row's status, the watermark of a batch being the greatest
-# publish time of all earlier batches.
+# What `allow_lateness` returns, stated in SQL for DuckDB: each log row's status, the watermark of a batch
+# being the greatest publish time of all earlier batches.
 ALLOW_LATENESS_SQL = """
 WITH per_batch AS (
     SELECT arrival_batch, max(epoch_us(publish_time)) AS latest FROM topic_messages GROUP BY arrival_batch

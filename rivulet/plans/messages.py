@@ -119,10 +119,14 @@ def reject_counts_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # What `tumble` returns, stated in SQL for DuckDB over the tables as views: each row with its 60-second window.
 TUMBLE_SQL = """
-SELECT message_id, publish_time,
-       make_timestamp(epoch_us(publish_time) - ((epoch_us(publish_time) % 60000000) + 60000000) % 60000000) AS window_start,
-       make_timestamp(epoch_us(publish_time) - ((epoch_us(publish_time) % 60000000) + 60000000) % 60000000 + 60000000) AS window_end
-FROM topic_messages
+WITH t AS (
+    SELECT message_id, publish_time,
+           epoch_us(publish_time) - ((epoch_us(publish_time) % 60000000) + 60000000) % 60000000 AS start_us
+    FROM topic_messages
+)
+SELECT message_id, publish_time, make_timestamp(start_us) AS window_start,
+       make_timestamp(start_us + 60000000) AS window_end
+FROM t
 """
 
 
