@@ -1,5 +1,6 @@
 """Streaming jobs: declared-schema sources, exactly-once sinks across restarts, quarantine and failure."""
 
+import datetime as dt
 import json
 import os
 
@@ -128,3 +129,19 @@ def test_command_line_runs_a_job_once(spark, scratch):
           f"{scratch}/ck", "--window-seconds", "30", "--once"])
     got = [(r["window_start"], r["tweet_count"]) for r in spark.read.parquet(f"{scratch}/counts").collect()]
     assert got == [(t(0), 1)]
+
+
+def test_command_line_snapshot_and_export(spark, scratch):
+    from rivulet.__main__ import main
+    from rivulet.sources.snapshot import SnapshotTable
+    from tests.conftest import tables_dir
+    folder = tables_dir("sf0.001")
+    main(["price-snapshot", "--tables", folder, "--snapshot", f"{scratch}/snapshot", "--end", "2024-01-01"])
+    table = SnapshotTable(spark, f"{scratch}/snapshot", schemas.price_table(["MSFT", "AMZN", "GOOGL"]))
+    rows = table.read().collect()
+    assert rows and all(row["Date"] < dt.date(2024, 1, 1) for row in rows)
+    write_log(spark, f"{scratch}/log", "part1", [(1, t(1), 0, post()), (2, t(2), 0, "[1]")])
+    main(["export-raw", "--log", f"{scratch}/log", "--table", f"{scratch}/raw", "--checkpoint", f"{scratch}/ck",
+          "--on-error", "quarantine", "--rejects", f"{scratch}/rejects", "--once"])
+    assert [r["id"] for r in spark.read.schema(schemas.RAW_POST).parquet(f"{scratch}/raw").collect()] == [
+        1700000000000000001]
