@@ -19,7 +19,7 @@ WINDOW_SECONDS = 60
 LATENESS_SECONDS = 5
 
 
-def counted_groups(spark: SparkSession, tables_dir: str, key: str = "source", seconds: int = WINDOW_SECONDS,
+def _counted_groups(spark: SparkSession, tables_dir: str, key: str = "source", seconds: int = WINDOW_SECONDS,
                    lateness_seconds: int = LATENESS_SECONDS, count: str = "tweet_count",
                    watermark: str = "event_time") -> DataFrame:
     """Counted rows reduced to (delivery batch, window, key) with each group's lateness status."""
@@ -31,7 +31,7 @@ def windowed_counts(spark: SparkSession, tables_dir: str, seconds: int = WINDOW_
                     lateness_seconds: int = LATENESS_SECONDS, clock=None) -> DataFrame:
     """Messages per source per tumbling window once every window has closed: on-time and accepted late rows
     count, rows later than the allowed lateness are dropped. ``processing_time`` is the emission clock."""
-    groups = counted_groups(spark, tables_dir, "source", seconds, lateness_seconds)
+    groups = _counted_groups(spark, tables_dir, "source", seconds, lateness_seconds)
     final = lateness.final_counts(groups, ["source"])
     return final.withColumn("processing_time", processing_clock(clock))
 
@@ -42,7 +42,7 @@ def windowed_counts_broker_watermark(spark: SparkSession, tables_dir: str, secon
     broker's backlog estimate, the publish time of the oldest message not yet acknowledged, instead of the
     greatest publish time delivered so far. A message delivered late holds the watermark back, so it is not
     dropped for arriving behind newer ones."""
-    groups = counted_groups(spark, tables_dir, "source", seconds, lateness_seconds, watermark="backlog")
+    groups = _counted_groups(spark, tables_dir, "source", seconds, lateness_seconds, watermark="backlog")
     final = lateness.final_counts(groups, ["source"])
     return final.withColumn("processing_time", processing_clock(clock))
 
@@ -59,19 +59,19 @@ def hourly_source_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def windowed_counts_by_lang(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The windowed count job keyed by the post language instead of the client source."""
-    groups = counted_groups(spark, tables_dir, "lang", count="message_count")
+    groups = _counted_groups(spark, tables_dir, "lang", count="message_count")
     return lateness.final_counts(groups, ["lang"], count="message_count")
 
 
 def window_panes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The panes a runner fires: one on-time count per window and source, one late pane per window, source
     and delivery batch, and the dropped rows per window and source."""
-    return lateness.panes(counted_groups(spark, tables_dir), ["source"])
+    return lateness.panes(_counted_groups(spark, tables_dir), ["source"])
 
 
 def lateness_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per window, all sources together: counted rows on time, late but accepted, and too late."""
-    return lateness.status_totals(counted_groups(spark, tables_dir))
+    return lateness.status_totals(_counted_groups(spark, tables_dir))
 
 
 def allow_lateness(spark: SparkSession, tables_dir: str, seconds: int = WINDOW_SECONDS,
