@@ -7,9 +7,11 @@ Rows arrive in delivery batches (``arrival_batch``, ascending). Before batch ``b
 * ``late`` when ``wm < end + lateness`` (the window fired, but still accepts late rows),
 * ``dropped`` otherwise.
 
-That is the watermark a Spark stream computes from event times. A message broker instead estimates it from its
-backlog: the publish time of the oldest message not yet acknowledged, that is, the least publish time in the
-batch being delivered and every later one (``watermark="backlog"``).
+These are the decisions of a Spark stream with ``withWatermark(time, lateness)`` when each delivery batch is
+one micro-batch: Spark's watermark is that greatest event time minus the lateness, a window is emitted once the
+watermark reaches its end, and rows of windows ending at or below the watermark are dropped. A message broker
+instead estimates the watermark from its backlog: the publish time of the oldest message not yet acknowledged,
+that is, the least publish time in the batch being delivered and every later one (``watermark="backlog"``).
 
 The status depends only on the batch and the window, so the log is first reduced to one row per
 (batch, window, key) with a partial count before anything is shuffled, and that reduced table is written to
