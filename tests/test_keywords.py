@@ -44,3 +44,10 @@ def test_ascii_case_does_not_matter(spark, texts):
                    and (i + 4 == len(low) or not (low[i + 4].isalnum() or low[i + 4] == "_"))
                    for i in range(len(low)))
         assert got == want
+
+
+def test_letters_outside_the_basic_plane_are_letters(spark):
+    # Mathematical bold letters and digits and a CJK extension ideograph are letters or digits; an emoji is not.
+    texts = ["\U0001D400data", "data\U0001D400", "\U0001D7CEdata", "\U00020000data", "\U0001F600data",
+             "data\U0001F600", "\U0001F600 data \U0001D400"]
+    assert matches(spark, texts, "data") == [False, False, False, False, True, True, True]
