@@ -80,11 +80,6 @@ def member_text(doc, name: str) -> Column:
     return F.try_variant_get(_col(doc), _path(name), "string")
 
 
-def member_text_list(doc, name: str) -> Column:
-    """Member ``name`` as a list of texts; NULL when absent, null or not a list."""
-    return F.try_variant_get(_col(doc), _path(name), "array<string>")
-
-
 def encode_object(doc, names) -> Column:
     """UTF-8 JSON bytes of an object holding exactly ``names``, each with the value it has in ``doc``
     (types kept, JSON null when the member is null or absent)."""

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rivulet.functions.json import member, member_text, member_text_list
+from rivulet.functions.json import member, member_text
 
 POST_FIELDS = ("created_at", "edit_history_tweet_ids", "id", "lang", "source", "text")
 BAD_ID = "bad_id"
@@ -28,11 +28,23 @@ INTEGER_TEXT = r"^-?[0-9]+$"
 ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})$"
 
 
+# Types a JSON number without fraction or exponent takes in a VARIANT; `1.0` becomes a DECIMAL instead.
+INTEGRAL_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+
+
 def integer_or_null(text: Column) -> Column:
     """Text of a signed 64-bit integer as BIGINT; NULL for anything else."""
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
 
 
+def json_integer_or_null(value: Column) -> Column:
+    """A VARIANT holding a JSON integer within signed 64 bits, or a string of one, as BIGINT; NULL for
+    anything else (fractions such as `1.0`, exponents, booleans, lists, objects)."""
+    kind = F.schema_of_variant(value)
+    return (F.when(kind.isin(*INTEGRAL_TYPES), F.try_variant_get(value, "$", "bigint"))
+            .when(kind == F.lit("STRING"), integer_or_null(F.try_variant_get(value, "$", "string"))))
+
+
 def instant_or_null(text: Column) -> Column:
     """An ISO-8601 instant with a zone designator as TIMESTAMP; NULL for anything else."""
     return F.when(text.rlike(ISO_INSTANT), text.try_cast("timestamp"))
@@ -40,9 +52,9 @@ def instant_or_null(text: Column) -> Column:
 
 def typed_post_columns(doc) -> dict[str, Column]:
     """Typed raw-post columns plus ``error`` for a decoded post object ``doc``."""
-    id_text = member_text(doc, "id")
-    id_value = integer_or_null(id_text)
-    id_bad = id_text.isNotNull() & id_value.isNull()
+    id_member = member(doc, "id")
+    id_value = json_integer_or_null(id_member)
+    id_bad = id_member.isNotNull() & ~F.is_variant_null(id_member) & id_value.isNull()
 
     created_text = member_text(doc, "created_at")
     created_value = instant_or_null(created_text)
@@ -50,9 +62,9 @@ def typed_post_columns(doc) -> dict[str, Column]:
 
     history = member(doc, "edit_history_tweet_ids")
     history_missing = history.isNull() | F.is_variant_null(history)
-    history_texts = member_text_list(doc, "edit_history_tweet_ids")
-    history_values = F.transform(history_texts, integer_or_null)
-    history_ok = history_texts.isNotNull() & F.forall(history_values, lambda x: x.isNotNull())
+    history_items = F.try_variant_get(history, "$", "array<variant>")
+    history_values = F.transform(history_items, json_integer_or_null)
+    history_ok = history_items.isNotNull() & F.forall(history_values, lambda x: x.isNotNull())
     history_bad = ~history_missing & ~F.coalesce(history_ok, F.lit(False))
     empty_ids = F.array().cast("array<bigint>")
 
@@ -79,7 +91,8 @@ def text_post_columns(doc) -> dict[str, Column]:
         "id": member_text(doc, "id"),
         "created_at": member_text(doc, "created_at"),
         "edit_history_tweet_ids": F.when(history_missing, F.array().cast("array<string>"))
-                                   .otherwise(member_text_list(doc, "edit_history_tweet_ids")),
+                                   .otherwise(F.try_variant_get(doc, "$['edit_history_tweet_ids']",
+                                                                "array<string>")),
         "lang": member_text(doc, "lang"),
         "source": member_text(doc, "source"),
         "text": member_text(doc, "text"),

@@ -21,6 +21,8 @@ PAYLOADS = [
     BASE.replace('"id": "1600000000000000001"', '"id": "9223372036854775808"'),
     BASE.replace('"id": "1600000000000000001"', '"id": 99999999999999999999'),
     BASE.replace('"id": "1600000000000000001"', '"id": null'),
+    BASE.replace('"id": "1600000000000000001"', '"id": 1.0'),
+    BASE.replace('["1600000000000000001"]', '[2.0]'),
     BASE.replace('"2023-01-01T00:00:10.000Z"', '"2023-01-01T02:00:10+02:00"'),
     BASE.replace('"2023-01-01T00:00:10.000Z"', '"not a date"'),
     BASE.replace('"2023-01-01T00:00:10.000Z"', '"2023-01-01T00:00:10"'),
@@ -102,6 +104,7 @@ def test_export_accounts_for_every_row_once(log):
     assert accepted.count() + rejected.count() == log.count()
     reasons = collections.Counter(r["reason"] for r in rejected.collect())
     assert set(reasons) <= {"bad_utf8", "bad_json", "not_object", "bad_id", "bad_created_at", "bad_edit_history"}
-    assert reasons["bad_id"] == 3
+    assert reasons["bad_id"] == 4
+    assert reasons["bad_edit_history"] == 3
     ids = [r["id"] for r in accepted.collect()]
     assert ids.count(1600000000000000001) >= 3
