@@ -5,6 +5,8 @@ import math
 import os
 
 import pytest
+from hypothesis import HealthCheck, Phase, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rivulet import schemas
@@ -125,3 +127,62 @@ def test_split_records_keeps_quoted_newlines():
     fields, lines, broken, header = staged_csv.split_records('a,b\r\n"x\ny","q""z"\n\n')
     assert fields == [["a", "b"], ["x\ny", 'q"z']] and lines == [1, 2] and not broken and header == "a,b"
     assert staged_csv.split_records('a\n"open')[2]
+
+
+def _python_load(content: str):
+    """('ok', rows) or ('bad', line, reason) for one staged object, by the loading rules."""
+    import csv
+    import io
+    import re
+    records, reader, start = [], csv.reader(io.StringIO(content, newline=""), strict=True), 1
+    try:
+        for record in reader:
+            records.append((start, record))
+            start = reader.line_num + 1
+    except csv.Error:
+        records.append((start, None))
+    while records and records[-1][1] == []:
+        records.pop()
+    if not records or content.split("\n", 1)[0].removesuffix("\r") != "Date,AMZN,GOOGL,MSFT":
+        return ("bad", records[0][0] if records else 1, "bad_header")
+    rows = []
+    for n, (line, record) in enumerate(records[1:], start=1):
+        if record is None or len(record) != 4:
+            return ("bad", line, "bad_field_count")
+        try:
+            if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", record[0]):
+                raise ValueError(record[0])
+            day = dt.date.fromisoformat(record[0])
+        except ValueError:
+            return ("bad", line, "bad_value")
+        number = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+        if not all(x == "" or re.fullmatch(number, x) for x in record[1:]):
+            return ("bad", line, "bad_value")
+        rows.append((n, day) + tuple(None if x == "" else float(x) for x in record[1:]))
+    return ("ok", rows)
+
+
+FIELDS = ["2023-01-03", "2023-02-29", "2023-13-01", "2023-1-3", '"2023-01-04"', "", "1.5", "-2", "+3.", ".5",
+          "1e3", "abc", "nan", "NaN", '"1,5"', '"7"', " 1", "inf", "0", "12345678901234567890"]
+
+
+@settings(max_examples=8, deadline=None, phases=[Phase.generate], suppress_health_check=[HealthCheck.too_slow])
+@given(st.lists(st.tuples(st.lists(st.lists(st.sampled_from(FIELDS), min_size=2, max_size=5), max_size=4),
+                          st.sampled_from(["\n", "\r\n"]), st.booleans()), min_size=1, max_size=12))
+def test_random_staged_objects_load_like_the_rules(spark, objects):
+    texts = []
+    for lines, end, trailing_blank in objects:
+        body = [",".join(["Date", "AMZN", "GOOGL", "MSFT"])] + [",".join(line) for line in lines]
+        texts.append(end.join(body) + end + (end if trailing_blank else ""))
+    frame = spark.createDataFrame([(f"b{i}", "daily_prices.csv", dt.datetime(2023, 3, 1), x)
+                                   for i, x in enumerate(texts)], schemas.STAGED)
+    checked = staged_csv.checked_objects(frame)
+    loaded = {(r["bucket"], r["row_no"]): tuple(r)[2:] for r in staged_csv.loaded_rows(checked).collect()}
+    rejected = {r["bucket"]: (r["line_no"], r["reason"]) for r in staged_csv.rejected_objects(checked).collect()}
+    for i, text in enumerate(texts):
+        want = _python_load(text)
+        if want[0] == "ok":
+            assert f"b{i}" not in rejected, text
+            assert [v for k, v in sorted(loaded.items()) if k[0] == f"b{i}"] == [r[1:] for r in want[1]], text
+        else:
+            assert rejected.get(f"b{i}") == want[1:], text
