@@ -186,3 +186,24 @@ def test_random_staged_objects_load_like_the_rules(spark, objects):
             assert [v for k, v in sorted(loaded.items()) if k[0] == f"b{i}"] == [r[1:] for r in want[1]], text
         else:
             assert rejected.get(f"b{i}") == want[1:], text
+
+
+@settings(max_examples=8, deadline=None, phases=[Phase.generate], suppress_health_check=[HealthCheck.too_slow])
+@given(st.dictionaries(
+    st.tuples(st.sampled_from([D(2022, 12, 31), D(2023, 1, 1), D(2023, 1, 2), D(2023, 6, 1), D(2023, 12, 31)]),
+              st.sampled_from(["MSFT", "AMZN", "GOOGL", "msft", "AAA"]),
+              st.sampled_from([dt.datetime(2023, 1, 1, h) for h in range(4)])),
+    st.tuples(st.sampled_from([1.0, 2.5, float("nan"), None, -3.0]), st.integers(min_value=1, max_value=3)),
+    max_size=40))
+def test_random_bars_pivot_like_the_rules(spark, bars):
+    rows = [(d, tk, price, fetched) for (d, tk, fetched), (price, copies) in bars.items() for _ in range(copies)]
+    got = {r["Date"]: tuple(r)[1:] for r in price_rows(bars_frame(spark, rows), end=D(2023, 12, 31)).collect()}
+    latest = {}
+    for (d, tk, fetched), (price, _) in bars.items():
+        if tk in ("MSFT", "AMZN", "GOOGL") and D(2023, 1, 1) <= d < D(2023, 12, 31):
+            if (d, tk) not in latest or fetched > latest[(d, tk)][0]:
+                latest[(d, tk)] = (fetched, None if price is None or math.isnan(price) else price)
+    want = {}
+    for (d, tk), (_, price) in latest.items():
+        want.setdefault(d, {})[tk] = price
+    assert got == {d: (v.get("AMZN"), v.get("GOOGL"), v.get("MSFT")) for d, v in want.items()}
