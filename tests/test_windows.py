@@ -85,7 +85,8 @@ def _replay(rows, seconds=60, late=5):
     return out
 
 
-def test_replay_matches_sequential_brute_force(spark):
+@pytest.mark.parametrize("seconds", [7, 60, 3600])
+def test_replay_matches_sequential_brute_force(spark, seconds):
     rows = []
     for i in range(3000):
         b = i // 17
@@ -93,16 +94,23 @@ def test_replay_matches_sequential_brute_force(spark):
         rows.append((i, t(seconds), b, payload(["a", "b", None, "a "][i % 4])))
     rows += rows[:40]  # repeated deliveries count twice
     counted = ops.counted_messages(log_frame(spark, rows))
-    groups = lateness.classify_groups(counted, ["source"], 60, 5)
+    groups = lateness.classify_groups(counted, ["source"], seconds, 5)
     got = collections.Counter()
     for r in lateness.panes(groups, ["source"]).collect():
         got[(r["window_start"], r["source"], r["pane"], r["arrival_batch"])] += r["tweet_count"]
     want = collections.Counter()
-    for b, start, key, status in _replay([(b, ts, json.loads(p)["source"]) for _, ts, b, p in rows]):
+    for b, start, key, status in _replay([(b, ts, json.loads(p)["source"]) for _, ts, b, p in rows], seconds):
         want[(start, key, status, b if status == "late" else None)] += 1
     assert got == want
-    assert sum(v for k, v in got.items() if k[2] == "dropped") > 0
-    assert sum(v for k, v in got.items() if k[2] == "late") > 0
+    if seconds == 60:
+        assert sum(v for k, v in got.items() if k[2] == "dropped") > 0
+        assert sum(v for k, v in got.items() if k[2] == "late") > 0
+    rows_only = spark.createDataFrame([(m, ts, b) for m, ts, b, _ in rows],
+                                      "message_id bigint, publish_time timestamp, arrival_batch bigint")
+    by_row = collections.Counter((r["window_start"], r["status"], r["arrival_batch"])
+                                 for r in lateness.classify_rows(rows_only, seconds, 5).collect())
+    assert by_row == collections.Counter((start, status, b) for b, start, _, status in
+                                         _replay([(b, ts, m) for m, ts, b, _ in rows], seconds))
 
 
 def test_backlog_watermark_holds_back_for_undelivered_rows(spark):
