@@ -9,6 +9,7 @@ from rivulet.functions.json import encode_object, is_object, member, member_text
 from rivulet.functions.posts import POST_FIELDS, text_post_columns, typed_post_columns
 from rivulet.functions.text import holds_all_words
 from rivulet.operators.columns import evaluate_once
+from rivulet.session import configure
 
 POST = "_post"
 
@@ -16,6 +17,7 @@ POST = "_post"
 def with_post(feed: DataFrame, value: str = "value") -> DataFrame:
     """Add ``_post``: the object under the ``data`` member when the line is one JSON object whose ``data``
     member is an object, else NULL (error notices, blank lines, ``data: null``, cut lines)."""
+    configure(feed.sparkSession)
     wrapped = evaluate_once(feed, _wrapped=parse_wrapped(value))
     parsed = evaluate_once(wrapped, _line=single_value("_wrapped")).drop("_wrapped")
     data = member("_line", "data")

@@ -11,6 +11,7 @@ from rivulet.functions.posts import typed_post_columns
 from rivulet.functions.time import window_end, window_start
 from rivulet.operators.columns import evaluate_once
 from rivulet.schemas import RAW_POST
+from rivulet.session import configure
 
 DOC = "_doc"
 
@@ -18,8 +19,10 @@ DOC = "_doc"
 def with_decoded(log: DataFrame, value: str = "value") -> DataFrame:
     """Add ``reason`` (why the payload does not decode, or NULL) and ``_doc`` (the decoded object).
 
-    The payload is parsed once per row, however many later steps read the decoded object.
+    The payload is parsed once per row, however many later steps read the decoded object. The session is
+    configured first, so that a repeated key keeps its last value.
     """
+    configure(log.sparkSession)
     text = payload_text(value)
     wrapped = evaluate_once(log, _utf8=F.is_valid_utf8(text), _wrapped=parse_wrapped(text))
     parsed = evaluate_once(wrapped, _parsed=single_value("_wrapped")).drop("_wrapped")
