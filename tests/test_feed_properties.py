@@ -72,3 +72,16 @@ def test_random_feed_lines(spark, texts):
     matched = [r["received_at"].second for r in ops.matching(ops.posts(frame), "data").orderBy("received_at")
                .select("received_at", member_text(ops.POST, "text")).collect()]
     assert matched == [i for i, _, text, _, _ in want if holds(text)]
+
+
+@settings(max_examples=8, deadline=None, phases=[Phase.generate], suppress_health_check=[HealthCheck.too_slow])
+@given(st.lists(st.lists(st.tuples(st.sampled_from(["text", "id", "lang", "zeta", "alpha", "source"]), values),
+                         max_size=6), min_size=1, max_size=15))
+def test_unwrapped_posts_keep_members_and_order(spark, members):
+    texts = ['{"data": {' + ", ".join(f"{json.dumps(k)}: {json.dumps(v)}" for k, v in post) + '}, "x": 1}'
+             for post in members]
+    frame = spark.createDataFrame([(dt.datetime(2024, 3, 4, 0, 0, i), "f.jsonl", x) for i, x in enumerate(texts)],
+                                  schemas.FEED)
+    got = [r["data"] for r in ops.unwrapped(frame).orderBy("received_at").collect()]
+    assert [list(json.loads(g, object_pairs_hook=list)) for g in got] == [
+        [tuple(pair) for pair in json.loads(x, object_pairs_hook=list)[0][1]] for x in texts]
