@@ -145,3 +145,15 @@ def test_command_line_snapshot_and_export(spark, scratch):
           "--on-error", "quarantine", "--rejects", f"{scratch}/rejects", "--once"])
     assert [r["id"] for r in spark.read.schema(schemas.RAW_POST).parquet(f"{scratch}/raw").collect()] == [
         1700000000000000001]
+
+
+def test_command_line_ingests_landed_text_files(spark, scratch):
+    from rivulet.__main__ import main
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    with open(f"{landing}/collector-00.jsonl", "w") as out:
+        out.write("\n".join(LINES) + "\n")
+    main(["ingest-feed", "--feed", landing, "--text", "--log", f"{scratch}/log", "--checkpoint", f"{scratch}/ck",
+          "--keyword", "data", "--once"])
+    published = read_published(spark, f"{scratch}/log").collect()
+    assert sorted(r["text"] for r in published) == ["#data", "DATA!", "big data day"]
