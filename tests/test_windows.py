@@ -241,3 +241,14 @@ def test_live_counts_match_the_replay_on_logged_batches(spark, scratch):
     replayed = {(r["window_start"], r["source"]): r["tweet_count"]
                 for r in final.where(F.col("window_end") <= F.lit(closed_before)).collect()}
     assert live == replayed and len(live) > 10
+
+
+def test_windows_before_the_epoch_round_down(spark):
+    df = spark.createDataFrame([(dt.datetime(1969, 12, 31, 23, 59, 30, 500000),), (dt.datetime(1969, 12, 31, 23, 59),),
+                                (dt.datetime(1960, 6, 15, 12, 0, 7),)], "ts timestamp")
+    for seconds in (60, 7):
+        got = df.select("ts", window_start("ts", seconds).alias("a"),
+                        F.window("ts", f"{seconds} seconds").start.alias("b")).orderBy("ts").collect()
+        assert all(r["a"] == r["b"] and r["a"] <= r["ts"] for r in got)
+        if seconds == 60:
+            assert got[1]["a"] == dt.datetime(1969, 12, 31, 23, 59)
