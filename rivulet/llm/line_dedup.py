@@ -44,6 +44,7 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     A NULL text stays NULL. A document made of repeated lines only keeps an empty text. Ids that are NULL count as one.
     """
     gone = repeated_lines(docs, window).select(F.struct("doc_id", "text_hash").alias("_of"), F.col("lines").alias("_gone"))
+    gone = gone.hint("shuffle_hash")  # the texts then pass by without being sorted
     joined = docs.join(gone, F.struct(docs["doc_id"], F.xxhash64(text_of(docs["text"]))).eqNullSafe(F.col("_of")), "left")
     lines = F.split("text", "\n", -1)
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone"))

@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rivulet.llm import bpe, line_dedup
+from rivulet.llm import bpe, decontaminate, line_dedup, pii
 from rivulet.sources.tables import read_table
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -21,3 +22,24 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's token count, with digests of its token ids and of the text decoded from them."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return bpe.encode(docs, os.path.join(os.environ["TOKENIZER_DIR"], WORD_VOCABULARY))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's personal data: counts of the four basic kinds, their digest, and all spans."""
+    found = pii.personal_data(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    basic = ("email", "ip", "card", "phone")
+    number = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        "doc_id", *[number(kind).alias(f"n_{kind}") for kind in basic],
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(*basic))), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"))
+
+
+def benchmark_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's share of benchmark words, which items they belong to, and whether it counts as contaminated."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = decontaminate.find_phrases(docs, read_table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("bigint").alias("n_items"),
+                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+                        decontaminate.contaminated().alias("contaminated"), "spans")
