@@ -7,12 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import bpe, decontaminate, line_dedup, pii
+from rivulet.llm import bpe, decontaminate, line_dedup, pii, vector_search
 from rivulet.sources.tables import read_table
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 
 
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest of all vectors for every fiftieth vector id."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return vector_search.top_k(vectors, vectors.where("vec_id % 50 = 0"), 5)
+
+
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the passages of three or more lines that an earlier place holds."""
     return line_dedup.line_dedup_report(read_table(spark, tables_dir, "documents"))
