@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import bpe, decontaminate, line_dedup, pii, vector_search
+from rivulet.llm import bpe, decontaminate, line_dedup, ngram_model, pii, vector_search
 from rivulet.sources.tables import read_table
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -42,6 +42,13 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         listed(F.col("spans")).alias("spans"))
 
 
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log10 probability by a model of four fifths of them, beside that of plain word counts."""
+    docs = read_table(spark, tables_dir, "documents")
+    scored = ngram_model.train_and_score(docs, F.crc32(F.col("doc_id").cast("string")) % 5 == 1)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+
+
 def benchmark_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's share of benchmark words, which items they belong to, and whether it counts as contaminated."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")

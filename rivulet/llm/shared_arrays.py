@@ -6,7 +6,6 @@ A part is written under another name first and then renamed, so a task that runs
 
 from __future__ import annotations
 
-import os
 import shutil
 import tempfile
 import uuid
@@ -25,9 +24,14 @@ def place(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path)
 
 
+def create(folder: str) -> str:
+    system, at = place(folder)
+    system.create_dir(at, recursive=True)
+    return folder
+
+
 def write(path: str, values: np.ndarray) -> None:
     system, at = place(path)
-    system.create_dir(os.path.dirname(at), recursive=True)
     draft = f"{at}.{uuid.uuid4().hex}"
     with system.open_output_stream(draft) as out:
         out.write(np.ascontiguousarray(values).view(np.uint8).data)
