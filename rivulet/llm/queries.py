@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import bpe, decontaminate, line_dedup, ngram_model, pii, vector_search
+from rivulet.llm import bpe, decontaminate, line_dedup, near_duplicates, ngram_model, pii, vector_search
 from rivulet.sources.tables import read_table
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -56,3 +56,8 @@ def benchmark_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("bigint").alias("n_items"),
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
                         decontaminate.contaminated().alias("contaminated"), "spans")
+
+
+def near_duplicates_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the class of near duplicates it belongs to."""
+    return near_duplicates.near_duplicate_classes(read_table(spark, tables_dir, "documents"))

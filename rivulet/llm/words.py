@@ -16,15 +16,17 @@ import pyarrow.compute as pc
 
 BASE = 0x9E3779B97F4A7C15
 SLICE_BYTES = 2_000_000
+SLICE_TEXTS = 1 << 16
 
 
 def slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
-    """A text column in slices of about ``max_bytes`` (at least one text), each with the number of its first row.
-    NULL becomes the empty text."""
+    """A text column in slices of about ``max_bytes`` (one text at least, ``SLICE_TEXTS`` at most), each with the number
+    of its first row. NULL becomes the empty text."""
     column = pc.fill_null(column.cast(pa.large_string()), "")
     size, at = np.cumsum(pc.binary_length(column).to_numpy()), 0
     while at < len(column):
         end = max(at + 1, int(np.searchsorted(size, (size[at - 1] if at else 0) + max_bytes, "right")))
+        end = min(end, at + SLICE_TEXTS)
         yield at, column.slice(at, end - at)
         at = end
 
