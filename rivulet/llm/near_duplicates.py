@@ -6,8 +6,10 @@ probability of their weighted Jaccard similarity; documents that agree in all dr
 their exact similarity is computed before they are linked. Linked documents form one class.
 
 * Equal texts are one node from the start, however many copies there are.
-* In a band each member is compared with one of them. Where that leaves a band in several classes, the pairs between
-  those classes are compared as well, so no link is lost to the choice of the first.
+* In a band every member is compared with its most central one: the member that shares bands with most others, such
+  as the original of many edited copies. Where that leaves several classes in a band, all pairs between the classes are
+  compared if the band is small. In a larger one the next most central members take their turn, one a round, until a
+  round brings no further link anywhere. Comparisons therefore grow with the number of members, not with its square.
 * Document frequencies are counted over all documents in a table of fixed size, by hash. What a rare shingle's place
   holds on average is subtracted, so only frequent shingles stand out; at any scale those that matter do.
 * Two documents are alike if their weighted or their plain Jaccard similarity reaches the threshold. The shingles of a
@@ -32,6 +34,8 @@ SHINGLE = 5
 SIMILAR = 0.8
 BANDS, ROWS = 16, 4  # at similarity 0.8 a pair shares a band with probability 0.9998
 BUCKETS = 1 << 16
+# Bands of up to this many texts are compared pair by pair.
+SMALL_BAND = 32
 # Weights are rounded to quarter powers of two from one half up.
 LEVELS = 64
 HASH_BITS = np.uint64(48)
@@ -173,6 +177,47 @@ def links(pairs: DataFrame, profiles: DataFrame, similar: float) -> DataFrame:
     return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "of_a", "of_b").mapInArrow(run, "a bigint, b bigint")
 
 
+def shared_bands(marked: DataFrame) -> DataFrame:
+    """``band, node, size, central`` for every text of a band that another text has too: the band's size, and the sizes
+    of all bands of the text added up."""
+    banded = marked.select(F.explode("bands").alias("band"), F.col("text_hash").alias("node")).distinct()
+    size = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    banded = staged(banded.join(staged(size, "band"), "band"), "band", "node")
+    central = staged(banded.groupBy("node").agg(F.sum("size").alias("central")), "node")
+    return staged(banded.join(central, "node"), "band", "node")
+
+
+def linked_texts(banded: DataFrame, profiles: DataFrame, similar: float) -> DataFrame:
+    """``node, root`` for every text that is linked to another one."""
+    placed, found, compared = banded.withColumn("root", F.col("node")), None, None
+    while True:
+        centre = staged(placed.groupBy("band").agg(F.max(F.struct("central", "node", "root")).alias("centre"))
+                        .select("band", F.col("centre.node").alias("a"), F.col("centre.root").alias("root_a")), "band")
+        pairs = placed.join(centre, "band").where("root != root_a").select("a", F.col("node").alias("b"))
+        if compared is not None:
+            small = placed.where(F.col("size") <= SMALL_BAND).select("band", "node", "root")
+            one, other = (small.withColumnsRenamed({"node": x, "root": f"root_{x}"}) for x in "ab")
+            pairs = pairs.union(one.join(other, "band").where("a < b and root_a != root_b").select("a", "b"))
+        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        if compared is not None:
+            pairs = pairs.join(compared, ["a", "b"], "left_anti")
+        pairs = staged(pairs, "a", "b")
+        new = staged(links(pairs, profiles, similar), "a", "b")
+        if found is not None and new.isEmpty():
+            return roots
+        # What has been a centre has met its whole band, and small bands are done after the second round.
+        if compared is not None:
+            placed = placed.where(F.col("size") > SMALL_BAND)
+        found = new if found is None else found.union(new)
+        compared = pairs if compared is None else compared.union(pairs)
+        roots = connected(found)
+        placed = (placed.drop("root").join(centre.select("band", F.col("a").alias("node")), ["band", "node"], "left_anti")
+                  .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+        placed = staged(placed, "band", "node")
+        open_bands = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+        placed = staged(placed.join(staged(open_bands.select("band"), "band"), "band"), "band", "node")
+
+
 def near_duplicate_classes(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     """``doc_id, class_id`` for every document; a class is named by its smallest document id.
 
@@ -181,26 +226,11 @@ def near_duplicate_classes(docs: DataFrame, similar: float = SIMILAR) -> DataFra
     """
     rarity = document_frequencies(docs)
     marked = staged(signatures(docs, rarity), "text_hash")
-    banded = marked.select(F.explode("bands").alias("band"), F.col("text_hash").alias("node")).distinct()
-    shared = banded.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a != last")
-    banded = staged(banded.join(staged(shared.select("band", "a"), "band"), "band"), "band", "node")
+    banded = shared_bands(marked)
     first = marked.groupBy(F.col("text_hash").alias("node")).agg(F.min("doc_id").alias("doc_id"))
     chosen = staged(first.join(banded.select("node").distinct(), "node"), "doc_id").hint("shuffle_hash")
     texts = docs.select("doc_id", "text").join(chosen, "doc_id").select("node", "text")
-    known = staged(profiles(texts, rarity), "node")
-
-    pairs = staged(banded.where("node != a").select("a", F.col("node").alias("b")).distinct(), "a", "b")
-    found = staged(links(pairs, known, similar), "a", "b")
-    roots = connected(found)
-    placed = banded.join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
-    placed = staged(placed, "band", "node")
-    mixed_bands = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    left = staged(placed.join(staged(mixed_bands.select("band"), "band"), "band"), "band")
-    across = (left.withColumnsRenamed({"node": "a", "root": "root_a"}).join(left.withColumnsRenamed({"node": "b", "root": "root_b"}), "band")
-              .where("a < b and root_a != root_b").select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti"))
-    more = staged(links(across, known, similar), "a", "b")
-    if not more.isEmpty():
-        roots = connected(found.union(more))
+    roots = linked_texts(banded, staged(profiles(texts, rarity), "node"), similar)
 
     member = marked.select("doc_id", "text_hash", F.when(F.size("bands") > 0, F.col("text_hash")).alias("node"))
     member = member.join(roots, "node", "left").select("doc_id", F.coalesce("root", "node").alias("root"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import bpe, decontaminate, line_dedup, near_duplicates, ngram_model, pii, vector_search
+from rivulet.llm import bpe, decontaminate, line_dedup, near_duplicates, ngram_model, pii, quality, toxicity, vector_search
 from rivulet.sources.tables import read_table
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -61,3 +61,20 @@ def benchmark_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the class of near duplicates it belongs to."""
     return near_duplicates.near_duplicate_classes(read_table(spark, tables_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's chance of being good, and whether it is kept."""
+    docs = read_table(spark, tables_dir, "documents")
+    found = quality.scored(docs, quality.train(docs, read_table(spark, tables_dir, "labels")))
+    return found.select("doc_id", "quality_score", (F.col("quality_score") >= 0.5).alias("kept"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's chance of a toxic label, learned from four fifths of the labelled ones."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    lexicon = toxicity.train(docs, read_table(spark, tables_dir, "labels").where(~held_out))
+    found = toxicity.scored(docs, lexicon)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+                        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
