@@ -105,21 +105,21 @@ def quoted(data: np.ndarray, start: int, end: int) -> bool:
     return inside or bool(REPORTED.search(before[-30:]))
 
 
-def hits(column: pa.Array, automaton: Automaton, ordinary: np.ndarray) -> tuple[np.ndarray, list[int]]:
-    """The weighed hits of each text, and the hashes of forms that are one edit from a term."""
+def hits(column: pa.Array, automaton: Automaton, ordinary: np.ndarray) -> tuple[np.ndarray, list[list[int]]]:
+    """The weighed hits of each text, and the hashes of its forms that are one edit from a term."""
     data, offsets = utf8(column)
-    sums, forms = [], []
+    sums, forms = [], [[] for _ in range(len(column))]
     for table in (LETTERS_AND_DIGITS, DISGUISED):
         found, total = words(data, offsets, table), np.zeros(len(column))
-        for at, edits in zip(*automaton.read(table[data], found)):
-            if edits and found.hash[at] in ordinary:
-                continue
+        hit, edits = automaton.read(table[data], found)
+        used = (edits == 0) | ~np.isin(found.hash[hit], ordinary)
+        for at, edits in zip(hit[used], edits[used]):
             text, start, end = found.text[at], found.start[at], found.end[at]
             first, last = offsets[text], offsets[text + 1]
             weight = QUOTED if quoted(data[first:last], start - first, end - first) else 1.0
             total[text] += weight * (MISSPELLED if edits else 1)
             if edits:
-                forms.append(int(found.hash[at]))
+                forms[text].append(int(found.hash[at]) - (1 << 63))
         sums.append(total)
     return np.maximum(*sums), forms
 
@@ -147,10 +147,9 @@ def weighed_hits(docs: DataFrame, automaton: Automaton, ordinary: np.ndarray) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, column in slices(batch.column(1)):
-                for i in range(len(column)):
-                    weighed, forms = hits(column.slice(i, 1), automaton, ordinary)
-                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(at + i, 1), pa.array(weighed), pa.array([[f - (1 << 63) for f in forms]], pa.list_(pa.int64()))],
-                                                     ["toxic", "weighed", "forms"])
+                weighed, forms = hits(column, automaton, ordinary)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(column)), pa.array(weighed),
+                                                  pa.array(forms, pa.list_(pa.int64()))], ["toxic", "weighed", "forms"])
 
     return docs.select(F.col("toxic").cast("int"), text_of("text").alias("text")).mapInArrow(run, "toxic int, weighed double, forms array<bigint>")
 
