@@ -132,7 +132,7 @@ def lexicon_terms(texts: DataFrame) -> list[str]:
     """Terms from ``text, toxic``: found after at least five different words in toxic texts, and at least twenty times
     as often there as in others."""
     word = F.filter(F.split(F.lower(text_of("text")), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), lambda w: w != "")
-    pair = F.explode(F.array_distinct(F.arrays_zip(F.concat(F.array(F.lit("")), word).alias("before"), word.alias("word"))))
+    pair = F.explode(F.arrays_zip(F.concat(F.array(F.lit("")), word).alias("before"), word.alias("word")))
     seen = (texts.select("toxic", pair.alias("pair")).where("pair.word is not null").groupBy("pair").agg(F.max("toxic").alias("toxic"), F.min("toxic").alias("clean"))
             .groupBy(F.col("pair.word").alias("word")).agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("clean")).alias("clean")))
     share = texts.agg(F.avg("toxic")).first()[0] or 0.0
