@@ -8,8 +8,8 @@ their exact similarity is computed before they are linked. Linked documents form
 * Equal texts are one node from the start, however many copies there are.
 * In a band every member is compared with its most central one: the member that shares bands with most others, such
   as the original of many edited copies. Where that leaves several classes in a band, all pairs between the classes are
-  compared if the band is small. In a larger one the next most central members take their turn, one a round, until a
-  round brings no further link anywhere. Comparisons therefore grow with the number of members, not with its square.
+  compared if the band is small. In a larger one the next most central members take their turn, four times as many each
+  round, until a round brings no further link anywhere.
 * Document frequencies are counted over all documents in a table of fixed size, by hash. What a rare shingle's place
   holds on average is subtracted, so only frequent shingles stand out; at any scale those that matter do.
 * Two documents are alike if their weighted or their plain Jaccard similarity reaches the threshold. The shingles of a
@@ -23,7 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.llm.components import connected
@@ -189,10 +189,12 @@ def shared_bands(marked: DataFrame) -> DataFrame:
 
 def linked_texts(banded: DataFrame, profiles: DataFrame, similar: float) -> DataFrame:
     """``node, root`` for every text that is linked to another one."""
-    placed, found, compared = banded.withColumn("root", F.col("node")), None, None
+    placed, found, compared, centres = banded.withColumn("root", F.col("node")), None, None, 1
+    order = Window.partitionBy("band").orderBy(F.desc("central"), "node")
     while True:
-        centre = staged(placed.groupBy("band").agg(F.max(F.struct("central", "node", "root")).alias("centre"))
-                        .select("band", F.col("centre.node").alias("a"), F.col("centre.root").alias("root_a")), "band")
+        ranked = placed.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= centres)
+        centre = staged(ranked.select("band", F.col("node").alias("a"), F.col("root").alias("root_a")), "band")
+        centres *= 4
         pairs = placed.join(centre, "band").where("root != root_a").select("a", F.col("node").alias("b"))
         if compared is not None:
             small = placed.where(F.col("size") <= SMALL_BAND).select("band", "node", "root")

@@ -67,17 +67,17 @@ class Classifier(NamedTuple):
 
 
 def featured(docs: DataFrame) -> DataFrame:
-    """``doc_id, content, page``: the features of both sides."""
+    """``doc_id, content, page``: the features of both sides, packed."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, text in slices(batch.column(1)):
                 rest = batch.slice(at, len(text))
-                lists = [pa.array(list(x), pa.list_(pa.float64())) for x in views(text, rest.column(2), rest.column(3))]
+                lists = [pa.array([row.tobytes() for row in x.astype(np.float32)], pa.binary()) for x in views(text, rest.column(2), rest.column(3))]
                 yield pa.RecordBatch.from_arrays([rest.column(0), *lists], ["doc_id", "content", "page"])
 
     return (docs.select(F.col("doc_id").cast("bigint"), "text", F.col("source").cast("string"), F.col("lang").cast("string"))
-            .mapInArrow(run, "doc_id bigint, content array<double>, page array<double>"))
+            .mapInArrow(run, "doc_id bigint, content binary, page binary"))
 
 
 def co_train(labelled: list[np.ndarray], label: np.ndarray, pool: list[np.ndarray], rounds: int = ROUNDS) -> Classifier:
@@ -112,7 +112,8 @@ def train(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_ROWS) -> Classi
     others = sample(docs.select("doc_id").join(known.select("doc_id"), "doc_id", "left_anti"), most)
     pool = featured(docs.join(F.broadcast(others), "doc_id", "left_semi")).toPandas()
     rows, pool = rows.sort_values("doc_id"), pool.sort_values("doc_id")
-    sides = lambda found, like: [np.stack(found[c]) if len(found) else np.zeros((0, n)) for c, n in zip(("content", "page"), like)]
+    sides = lambda found, like: [np.frombuffer(b"".join(found[c]), np.float32).reshape(-1, n).astype(float)
+                                 for c, n in zip(("content", "page"), like)]
     width = [x.shape[1] for x in views(*[pa.array([""], kind) for kind in (pa.large_string(), pa.string(), pa.string())])]
     if not len(rows):
         return Classifier(np.zeros(width[0] + 1), np.zeros(width[1] + 1), np.zeros(3))
