@@ -2,17 +2,21 @@
 
 A payload decodes when it is valid UTF-8 holding exactly one JSON object. Spark's JSON parser stops after the
 first complete value and ignores what follows, so the text is parsed as the first element of the array
-``[<text>\\n,0]``: trailing text either breaks that array or changes its length, and only a payload that is
-exactly one value yields a two-element array ending in the sentinel 0. The parser is strict otherwise (no
+``[<text>\\n,"<end mark>"]``: trailing text either breaks that array or changes its length, and only a payload that is
+exactly one value yields a two-element array ending in the mark, which is random so that no payload can hold it. The parser is strict otherwise (no
 single quotes, NaN, leading zeros or trailing commas), and with the session settings of
 ``rivulet.session`` a repeated key keeps its last value.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+END_MARK = uuid.uuid4().hex
+
 BAD_UTF8 = "bad_utf8"
 BAD_JSON = "bad_json"
 NOT_OBJECT = "not_object"
@@ -23,17 +27,17 @@ def _col(c) -> Column:
 
 
 def parse_wrapped(text) -> Column:
-    """``text`` parsed as the first element of ``[<text>\n,0]`` (a VARIANT), or NULL when that is not JSON.
+    """``text`` parsed as the first element of ``[<text>\n,"<end mark>"]`` (a VARIANT), or NULL when that is not JSON.
 
     This is the expensive step; ``single_value`` then reads the result cheaply.
     """
-    return F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit("\n,0]")))
+    return F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(f'\n,"{END_MARK}"]')))
 
 
 def single_value(wrapped) -> Column:
     """The payload's value from ``parse_wrapped``, or NULL unless the text was exactly one JSON value."""
     wrapped = _col(wrapped)
-    single = (F.try_variant_get(wrapped, "$[1]", "int") == F.lit(0)) & F.try_variant_get(
+    single = (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(END_MARK)) & F.try_variant_get(
         wrapped, "$[2]", "variant").isNull()
     return F.when(single, F.try_variant_get(wrapped, "$[0]", "variant"))
 
@@ -80,6 +84,14 @@ def member_text(doc, name: str) -> Column:
     return F.try_variant_get(_col(doc), _path(name), "string")
 
 
+def key_text(doc, text, name: str) -> Column:
+    """Member ``name`` as text like ``member_text``, with every digit of a number as it stands in ``text``, the JSON
+    text that ``doc`` was parsed from."""
+    kind = F.schema_of_variant(member(doc, name))
+    as_written = F.from_json(_col(text), f"`{name}` string")[name]
+    return F.when(kind.rlike("INT|DECIMAL|DOUBLE|FLOAT"), as_written).otherwise(member_text(doc, name))
+
+
 def encode_object(doc, names) -> Column:
     """UTF-8 JSON bytes of an object holding exactly ``names``, each with the value it has in ``doc``
     (types kept, JSON null when the member is null or absent)."""

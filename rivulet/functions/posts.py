@@ -24,8 +24,8 @@ BAD_ID = "bad_id"
 BAD_CREATED_AT = "bad_created_at"
 BAD_EDIT_HISTORY = "bad_edit_history"
 
-INTEGER_TEXT = r"^-?[0-9]+$"
-ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})$"
+INTEGER_TEXT = r"\A-?[0-9]+\z"
+ISO_INSTANT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 
 # Types a JSON number without fraction or exponent takes in a VARIANT; `1.0` becomes a DECIMAL instead.

@@ -12,9 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD_CHARACTER = r"[\p{L}\p{N}_]"
-# Letters and digits outside the Basic Multilingual Plane. Java's look-behind examines a single UTF-16 unit,
-# so before matching each of them is replaced by a plain letter, which leaves word boundaries unchanged.
-SUPPLEMENTARY_WORD_CHARACTER = r"[\x{10000}-\x{10FFFF}&&[\p{L}\p{N}]]"
+# What may stand before a word. Java's look-behind would see only half of a character outside the Basic Multilingual
+# Plane, so the character before is matched instead; half of one (\p{Cs}) never counts as such.
+BEFORE_WORD = r"(?:^|[^\p{L}\p{N}_\p{Cs}])"
 
 
 def _literal(word: str) -> str:
@@ -24,7 +24,7 @@ def _literal(word: str) -> str:
 
 def whole_word_pattern(word: str) -> str:
     """Regular expression for ``word`` (lower-cased) as a whole token."""
-    return f"(?<!{WORD_CHARACTER}){_literal(word.lower())}(?!{WORD_CHARACTER})"
+    return f"{BEFORE_WORD}{_literal(word.lower())}(?!{WORD_CHARACTER})"
 
 
 def rule_words(rule: str) -> list[str]:
@@ -38,16 +38,10 @@ def rule_words(rule: str) -> list[str]:
     return words
 
 
-def matchable(text) -> Column:
-    """Lower-cased ``text`` with supplementary letters and digits replaced by a plain letter, ready for the
-    whole-word patterns."""
-    text = F.col(text) if isinstance(text, str) else text
-    return F.regexp_replace(F.lower(text), SUPPLEMENTARY_WORD_CHARACTER, "a")
-
-
 def holds_word(text, word: str) -> Column:
     """True when ``text`` holds ``word`` as a whole token; false for NULL text."""
-    return F.coalesce(matchable(text).rlike(whole_word_pattern(word)), F.lit(False))
+    text = F.col(text) if isinstance(text, str) else text
+    return F.coalesce(F.lower(text).rlike(whole_word_pattern(word)), F.lit(False))
 
 
 def holds_all_words(text, rule: str) -> Column:

@@ -16,3 +16,8 @@ def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
     """
     packed = F.array(F.struct(*[expr.alias(name) for name, expr in columns.items()]))
     return df.select("*", F.inline(packed))
+
+
+def quoted(name: str) -> str:
+    """A column's name as a reference to it, also when it holds a point, as ``BRK.B`` does."""
+    return "`" + name.replace("`", "``") + "`"

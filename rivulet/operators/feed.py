@@ -38,7 +38,7 @@ def matching(posts_df: DataFrame, rule: str) -> DataFrame:
 def unwrapped(feed: DataFrame, value: str = "value") -> DataFrame:
     """Lines with a post, with ``data`` the JSON text of the data member as it stands in the line (members in
     their original order)."""
-    return posts(feed, value).withColumn("data", F.get_json_object(value, "$.data"))
+    return posts(feed, value).withColumn("data", F.from_json(value, "data string")["data"])
 
 
 def with_text_fields(posts_df: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.functions.json import (BAD_JSON, BAD_UTF8, NOT_OBJECT, has_member, member_text, parse_wrapped,
+from rivulet.functions.json import (BAD_JSON, BAD_UTF8, NOT_OBJECT, has_member, key_text, parse_wrapped,
                                    payload_text, single_value, starts_an_object)
 from rivulet.functions.posts import typed_post_columns
 from rivulet.functions.time import window_end, window_start
@@ -46,7 +46,7 @@ def with_key(decoded: DataFrame, key: str = "source", out: str | None = None) ->
     exactly as given, another value as its JSON text, NULL for JSON null or when absent."""
     out = out or key
     return (decoded.withColumn(f"has_{key}", has_member(DOC, key))
-            .withColumn(out, member_text(DOC, key)))
+            .withColumn(out, key_text(DOC, payload_text("value"), key)))
 
 
 def counted_messages(log: DataFrame, key: str = "source") -> DataFrame:

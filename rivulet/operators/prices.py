@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions.time import as_of_date
+from rivulet.operators.columns import quoted
 from rivulet.operators.ordered import number_rows
 
 # The tickers the price snapshot tracks, and the measure it keeps.
@@ -64,4 +65,4 @@ def pivot_prices(bars: DataFrame, tickers=DEFAULT_TICKERS, measure: str = DEFAUL
 def order_by_date(prices: DataFrame) -> DataFrame:
     """Number the price rows by ascending ``Date`` (dates are unique after the pivot), as ``row_no``."""
     numbered = number_rows(prices, ["Date"], [F.trunc("Date", "month")])
-    return numbered.select("row_no", *prices.columns)
+    return numbered.select("row_no", *[quoted(c) for c in prices.columns])

@@ -108,14 +108,16 @@ def replace_price_snapshot(spark: SparkSession, tables_dir: str, snapshot_path:
 
     Each successful load replaces the whole table and a failed load changes nothing, so the table ends as
     the rows of the last object that loads. Loads that a later successful load replaces are never visible
-    once the run is over, so the job commits only that final replacement, atomically.
+    once the run is over, so the job commits only that final replacement, atomically. When no object loads, the
+    snapshot stays as it was.
     """
     schema = schemas.price_table(ops.DEFAULT_TICKERS)
     snapshot = SnapshotTable(spark, snapshot_path or scratch_path(spark, "staged-snapshot"), schema)
-    checked = staged_csv.checked_objects(read_staged_objects(spark, tables_dir)).drop("content")
-    rows = staged_csv.loaded_rows(checked, keep=("bucket",))
-    final = rows.join(F.broadcast(latest_loadable(checked)), "bucket", "left_semi")
-    snapshot.replace(final.orderBy("row_no").select(*schema.fieldNames()))
+    objects = read_staged_objects(spark, tables_dir)
+    last = latest_loadable(staged_csv.checked_objects(objects)).first()
+    if last is not None:
+        loaded = staged_csv.loaded_rows(staged_csv.checked_objects(objects.where(F.col("bucket") == last["bucket"])))
+        snapshot.replace(loaded.orderBy("row_no").select(*schema.fieldNames()))
     return snapshot.read()
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rivulet.operators.columns import quoted
 from rivulet.operators.ordered import number_rows
 
 
@@ -30,8 +31,8 @@ def write_csv(df: DataFrame, path: str, order: str = "Date") -> None:
     Rows are range-partitioned by ``order``, so reading the files in name order gives ascending ``order``.
     NULL and NaN become empty fields; doubles print so that they read back to the same value.
     """
-    cleaned = df.select(*[F.when(~F.isnan(c), F.col(c)).alias(c) if t in ("double", "float") else F.col(c)
-                          for c, t in df.dtypes])
+    cleaned = df.select(*[F.when(~F.isnan(quoted(c)), F.col(quoted(c))).alias(c) if t in ("double", "float")
+                          else F.col(quoted(c)) for c, t in df.dtypes])
     (cleaned.orderBy(order).write.mode("errorifexists")
      .option("header", True).option("escape", '"').option("nullValue", "")
      .option("dateFormat", "yyyy-MM-dd").csv(path))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from rivulet.operators.columns import quoted
+
 VERSION_PREFIX = "v"
 VERSION_DIGITS = 10
 
@@ -51,7 +53,7 @@ class SnapshotTable:
         """Write ``df`` as the new snapshot and return its version; on failure the old one stays current."""
         versions = self._versions()
         version = (versions[-1][0] + 1) if versions else 1
-        columns = [df[f.name].cast(f.dataType).alias(f.name) for f in self.schema.fields]
+        columns = [df[quoted(f.name)].cast(f.dataType).alias(f.name) for f in self.schema.fields]
         df.select(*columns).write.mode("errorifexists").parquet(self._folder(version))
         return version
 

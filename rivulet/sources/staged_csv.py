@@ -24,8 +24,8 @@ BAD_HEADER = "bad_header"
 BAD_FIELD_COUNT = "bad_field_count"
 BAD_VALUE = "bad_value"
 
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DATE_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DECIMAL_TEXT = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 RECORDS = T.StructType([
     T.StructField("fields", T.ArrayType(T.ArrayType(T.StringType()))),
@@ -41,6 +41,8 @@ def _record_splitter():
     import csv
     import io
 
+    csv.field_size_limit(2**31 - 1)  # the longest text a column can hold
+
     def split_records(text):
         """CSV records of ``text`` with the physical line each starts on, ``broken`` when quoting is broken
         (the records before the break are kept, and the broken one is a NULL record), and the first line as

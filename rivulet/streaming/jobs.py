@@ -19,6 +19,7 @@ from rivulet.operators.messages import accepted_posts, rejected_messages, typed_
 
 FAIL = "fail"
 QUARANTINE = "quarantine"
+SEVERAL_STATEFUL_STEPS = "spark.sql.streaming.statefulOperator.allowMultiple"
 
 
 def _check_policy(on_error: str, rejects_path: str | None) -> None:
@@ -94,7 +95,15 @@ def start_windowed_counts(messages: DataFrame, table_path: str, checkpoint: str,
                              key, F.col(count), processing_clock().alias("processing_time"))
     if not with_bounds:
         stamped = stamped.select("processing_time", key, count)
-    queries.insert(0, _sink(stamped, table_path, checkpoint.rstrip("/") + "/counts", trigger=trigger))
+    # With several stateful steps allowed, Spark drops late rows by the watermark before the last batch's, and a job that
+    # works through a backlog would count rows it must drop. The query keeps the setting it starts with.
+    conf = messages.sparkSession.conf
+    before = conf.get(SEVERAL_STATEFUL_STEPS, "true")
+    conf.set(SEVERAL_STATEFUL_STEPS, "false")
+    try:
+        queries.insert(0, _sink(stamped, table_path, checkpoint.rstrip("/") + "/counts", trigger=trigger))
+    finally:
+        conf.set(SEVERAL_STATEFUL_STEPS, before)
     return queries
 
 

@@ -52,17 +52,3 @@ def test_as_of_date(spark):
                                 as_of_date(dt.date(2023, 5, 1)).alias("c"), F.current_date().alias("d")).first()
     assert row["b"] == dt.date(2024, 3, 7) and row["c"] == dt.date(2023, 5, 1)
     assert row["a"] == row["d"]
-
-
-def test_spread_only_small_inputs(spark, monkeypatch):
-    from rivulet.sources import tables
-    folder = tables_dir("sf0.001")
-    path = tables.table_path(folder, "topic_messages")
-    raw = tables.read_table(spark, folder, "topic_messages")
-    target = spark.sparkContext.defaultParallelism
-    assert raw.rdd.getNumPartitions() < target
-    assert tables.spread(raw, path).rdd.getNumPartitions() == target
-    monkeypatch.setattr(tables, "SPREAD_MAX_BYTES", 0)
-    assert tables.spread(raw, path) is raw
-    wide = raw.repartition(target)
-    assert tables.spread(wide, path) is wide

@@ -119,7 +119,7 @@ def test_staged_objects_load_or_reject(spark):
                       ("c", 1): (D(2023, 1, 3), 1.0, 2.0, 3.0)}
     rejects = {r["bucket"]: (r["line_no"], r["reason"]) for r in staged_csv.rejected_objects(checked).collect()}
     assert rejects == {"b": (2, "bad_value"), "d": (1, "bad_header"), "e": (3, "bad_field_count"),
-                       "f": (2, "bad_value"), "h": (2, "bad_value"), "i": (4, "bad_value"), "j": (1, "bad_header"),
+                       "f": (2, "bad_value"), "h": (2, "bad_value"), "i": (2, "bad_value"), "j": (1, "bad_header"),
                        "k": (1, "bad_header")}
 
 

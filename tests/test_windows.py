@@ -90,8 +90,8 @@ def test_replay_matches_sequential_brute_force(spark, seconds):
     rows = []
     for i in range(3000):
         b = i // 17
-        seconds = b * 20 + (i * 37) % 25 - (90 if i % 29 == 0 else 0) - (6 if i % 11 == 0 else 0)
-        rows.append((i, t(seconds), b, payload(["a", "b", None, "a "][i % 4])))
+        at = b * 20 + (i * 37) % 25 - (90 if i % 29 == 0 else 0) - (6 if i % 11 == 0 else 0)
+        rows.append((i, t(at), b, payload(["a", "b", None, "a "][i % 4])))
     rows += rows[:40]  # repeated deliveries count twice
     counted = ops.counted_messages(log_frame(spark, rows))
     groups = lateness.classify_groups(counted, ["source"], seconds, 5)
