@@ -27,7 +27,7 @@ from rivulet.llm.words import LETTERS_AND_DIGITS, Words, byte_table, slices, utf
 
 MOST_TERMS = 200
 # Letters, digits and the signs that stand for letters in disguised words.
-DISGUISED = byte_table(bytes(b for b in range(128) if not chr(b).isalnum() and chr(b) not in "*@$!"))
+DISGUISED = byte_table(bytes(b for b in range(128) if not chr(b).isalnum() and chr(b) not in "*@$"))
 QUOTED, MISSPELLED = 0.25, 0.8
 AROUND = 80  # bytes on each side of a hit
 MARKS = "\"“”„«»"
