@@ -7,9 +7,10 @@ their exact similarity is computed before they are linked. Linked documents form
 
 * Equal texts are one node from the start, however many copies there are.
 * In a band every member is compared with its most central one: the member that shares bands with most others, such
-  as the original of many edited copies. Where that leaves several classes in a band, all pairs between the classes are
-  compared if the band is small. In a larger one the next most central members take their turn, four times as many each
-  round, until a round brings no further link anywhere.
+  as the original of many edited copies. Two members that are both like it are in one class already. Any other similar
+  pair must have made some of the same changes to the central text, and more of them than fit among its most common
+  ones. So only texts that share one of their first few changes are compared, and no link is lost (``compare`` has the
+  bounds). Comparisons grow with the number of texts that share a change, not with the square of a band.
 * Document frequencies are counted over all documents in a table of fixed size, by hash. What a rare shingle's place
   holds on average is subtracted, so only frequent shingles stand out; at any scale those that matter do.
 * Two documents are alike if their weighted or their plain Jaccard similarity reaches the threshold. The shingles of a
@@ -20,10 +21,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.llm.components import connected
@@ -34,12 +36,11 @@ SHINGLE = 5
 SIMILAR = 0.8
 BANDS, ROWS = 16, 4  # at similarity 0.8 a pair shares a band with probability 0.9998
 BUCKETS = 1 << 16
-# Bands of up to this many texts are compared pair by pair.
-SMALL_BAND = 32
-# Weights are rounded to quarter powers of two from one half up.
+# Weights are rounded to quarter powers of two from one half up, and counted in sixteenths.
 LEVELS = 64
 HASH_BITS = np.uint64(48)
 HASH = np.uint64((1 << 48) - 1)
+TOLERANCE = 1e-4  # of sums of weights
 
 
 def shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -90,7 +91,7 @@ def level_of(hashes: np.ndarray, counts: np.ndarray, rarity: np.ndarray) -> np.n
 
 
 def weight_of(level: np.ndarray) -> np.ndarray:
-    return 2.0 ** ((level - 4) / 4)
+    return np.rint(16 * 2.0 ** ((level - 4) / 4))
 
 
 @lru_cache(maxsize=1)
@@ -153,16 +154,67 @@ def profiles(texts: DataFrame, rarity: np.ndarray) -> DataFrame:
     return texts.mapInArrow(run, "node bigint, profile binary")
 
 
+def unpacked(profile: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes and the weights in a profile."""
+    n = len(profile) // 5
+    return np.frombuffer(profile, np.uint32, n), weight_of(np.frombuffer(profile, np.uint8, n, 4 * n).astype(np.int64))
+
+
 def similarity(one: bytes, other: bytes) -> float:
     """The greater of the weighted and the plain Jaccard similarity of two profiles."""
-    n, m = len(one) // 5, len(other) // 5
-    a, b = np.frombuffer(one, np.uint32, n), np.frombuffer(other, np.uint32, m)
-    at = np.minimum(np.searchsorted(b, a), m - 1)
+    (a, wa), (b, wb) = unpacked(one), unpacked(other)
+    at = np.minimum(np.searchsorted(b, a), len(b) - 1)
     both = b[at] == a
-    weigh = lambda profile, size: weight_of(np.frombuffer(profile, np.uint8, size, 4 * size).astype(np.int64))
-    wa, wb, shared = weigh(one, n), weigh(other, m), int(both.sum())
-    least, most = np.minimum(wa[both], wb[at[both]]).sum(), wa.sum() + wb.sum()
-    return max(least / (most - least), shared / (n + m - shared))
+    shared, least, most = int(both.sum()), np.minimum(wa[both], wb[at[both]]).sum(), wa.sum() + wb.sum()
+    return max(least / (most - least), shared / (len(a) + len(b) - shared))
+
+
+class Comparison(NamedTuple):
+    """How a text differs from a central one. The lists hold a value by weight and one by plain count."""
+    alike: bool
+    changes: np.ndarray  # shingles added, then shingles removed, each by hash
+    near: int  # changes to look up for partners at least as far from the centre
+    far: int  # changes to look up for partners at most as far from it
+    cost: list[float]
+    excess: list[float]
+    size: list[float]
+
+
+def compare(centre: bytes, text: bytes, similar: float) -> Comparison:
+    """Compare a text with a central one, and find which of its changes a similar text must share.
+
+    With t = similar / (1 + similar), two texts are alike if what they share is at least t of their sizes added up. For
+    a text that adds A to a centre of size C and takes R away, let cost = t * A + (1 - t) * R and excess = cost -
+    (1 - 2 * t) * C. It is like the centre if its excess is at most 0, and like another text x if both share changes of
+    at least cost(x) + excess. If changes are listed in one order and the last ones of a text add up to less than it must
+    share, then one of the others is shared. The bounds used here hold whatever the partner is.
+    """
+    (a, wa), (b, wb) = unpacked(centre), unpacked(text)
+    hashes = np.union1d(a, b)
+    weights = np.zeros((2, len(hashes)))
+    weights[0, np.searchsorted(hashes, a)], weights[1, np.searchsorted(hashes, b)] = wa, wb
+    changed = np.flatnonzero(weights[0] != weights[1])
+    removed = weights[0, changed] > weights[1, changed]
+    changed, removed = np.concatenate([changed[~removed], changed[removed]]), np.sort(removed)
+    t, near, far, cost, excess, size, left = similar / (1 + similar), 0, 0, [], [], [], []
+    for before, after in (weights, np.sign(weights)):
+        change = np.abs(after - before)[changed]
+        cost.append(t * change[~removed].sum() + (1 - t) * change[removed].sum())
+        excess.append(cost[-1] - (1 - 2 * t) * before.sum())
+        size.append(change.sum())
+        left.append(np.cumsum(change[::-1])[::-1])  # each change and all after it
+    alike = min(excess) <= TOLERANCE
+    for k in (0, 1):
+        # The partner isn't like the centre: its excess is above 0, by a fraction far above the tolerance.
+        near = max(near, int((left[k] > cost[k] + TOLERANCE if alike else left[k] >= cost[k] + excess[k] - TOLERANCE).sum()))
+        far = max(far, int((left[k] >= excess[k] / (1 - t) - TOLERANCE).sum()))
+    changes = hashes[changed].astype(np.uint64) << np.uint64(1) | removed.astype(np.uint64)
+    return Comparison(alike, changes, near, far, cost, excess, size)
+
+
+def with_profiles(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    side = lambda name: profiles.select(F.col("node").alias(name), F.col("profile").alias(f"of_{name}"))
+    return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "of_a", "of_b")
 
 
 def links(pairs: DataFrame, profiles: DataFrame, similar: float) -> DataFrame:
@@ -173,8 +225,28 @@ def links(pairs: DataFrame, profiles: DataFrame, similar: float) -> DataFrame:
             alike = [similarity(x.as_py(), y.as_py()) >= similar for x, y in zip(batch.column(2), batch.column(3))]
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
-    side = lambda name: profiles.select(F.col("node").alias(name), F.col("profile").alias(f"of_{name}"))
-    return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "of_a", "of_b").mapInArrow(run, "a bigint, b bigint")
+    return with_profiles(pairs, profiles).mapInArrow(run, "a bigint, b bigint")
+
+
+def comparisons(pairs: DataFrame, profiles: DataFrame, similar: float) -> DataFrame:
+    """``compare`` for pairs of a central text ``a`` and another text ``b``. Changes are hashed together with ``a``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for a, b, of_a, of_b in zip(*(column.to_pylist() for column in batch.columns)):
+                found = compare(of_a, of_b, similar)
+                salt = np.uint64(a * BASE % (1 << 64))
+                listed = mixed(found.changes[:found.near if found.alike else max(found.near, found.far)] + salt)
+                rows.append((a, b, found.alike, found.near, found.far, listed.view(np.int64), found.cost, found.excess, found.size))
+            columns = zip(*rows) if rows else [[]] * len(schema)
+            yield pa.RecordBatch.from_arrays([pa.array(list(c), f.type) for c, f in zip(columns, schema)], schema=schema)
+
+    number, several = pa.int64(), pa.list_(pa.float64())
+    schema = pa.schema({"a": number, "b": number, "alike": pa.bool_(), "near": pa.int32(), "far": pa.int32(),
+                        "changes": pa.list_(number), "cost": several, "excess": several, "size": several})
+    return with_profiles(pairs, profiles).mapInArrow(run, "a bigint, b bigint, alike boolean, near int, far int, changes array<bigint>, "
+                                                          "cost array<double>, excess array<double>, size array<double>")
 
 
 def shared_bands(marked: DataFrame) -> DataFrame:
@@ -187,37 +259,23 @@ def shared_bands(marked: DataFrame) -> DataFrame:
     return staged(banded.join(central, "node"), "band", "node")
 
 
+def sharing_changes(compared: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` of texts that may be alike although one of them isn't like their central text."""
+    first = lambda n: F.explode(F.slice("changes", 1, F.col(n))).alias("change")
+    near = compared.select(first("near"), F.col("b").alias("a"), "cost", F.col("size").alias("size_a"))
+    far = compared.where("not alike").select(first("far"), "b", "excess", F.col("size").alias("size_b"))
+    enough = " or ".join(f"cost[{k}] + excess[{k}] <= least(size_a[{k}], size_b[{k}]) + {TOLERANCE}" for k in (0, 1))
+    pairs = near.join(far, "change").where(f"a != b and ({enough})")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def linked_texts(banded: DataFrame, profiles: DataFrame, similar: float) -> DataFrame:
     """``node, root`` for every text that is linked to another one."""
-    placed, found, compared, centres = banded.withColumn("root", F.col("node")), None, None, 1
-    order = Window.partitionBy("band").orderBy(F.desc("central"), "node")
-    while True:
-        ranked = placed.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= centres)
-        centre = staged(ranked.select("band", F.col("node").alias("a"), F.col("root").alias("root_a")), "band")
-        centres *= 4
-        pairs = placed.join(centre, "band").where("root != root_a").select("a", F.col("node").alias("b"))
-        if compared is not None:
-            small = placed.where(F.col("size") <= SMALL_BAND).select("band", "node", "root")
-            one, other = (small.withColumnsRenamed({"node": x, "root": f"root_{x}"}) for x in "ab")
-            pairs = pairs.union(one.join(other, "band").where("a < b and root_a != root_b").select("a", "b"))
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        if compared is not None:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        pairs = staged(pairs, "a", "b")
-        new = staged(links(pairs, profiles, similar), "a", "b")
-        if found is not None and new.isEmpty():
-            return roots
-        # What has been a centre has met its whole band, and small bands are done after the second round.
-        if compared is not None:
-            placed = placed.where(F.col("size") > SMALL_BAND)
-        found = new if found is None else found.union(new)
-        compared = pairs if compared is None else compared.union(pairs)
-        roots = connected(found)
-        placed = (placed.drop("root").join(centre.select("band", F.col("a").alias("node")), ["band", "node"], "left_anti")
-                  .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-        placed = staged(placed, "band", "node")
-        open_bands = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-        placed = staged(placed.join(staged(open_bands.select("band"), "band"), "band"), "band", "node")
+    centre = banded.groupBy("band").agg(F.max(F.struct("central", "node"))["node"].alias("a"))
+    pairs = banded.join(staged(centre, "band"), "band").where("node != a").select("a", F.col("node").alias("b")).distinct()
+    compared = staged(comparisons(staged(pairs, "a", "b"), profiles, similar), "a", "b")
+    others = links(staged(sharing_changes(compared), "a", "b"), profiles, similar)
+    return connected(compared.where("alike").select("a", "b").union(others))
 
 
 def near_duplicate_classes(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:

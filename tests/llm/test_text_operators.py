@@ -135,3 +135,31 @@ def test_near_duplicates_share_a_class(spark, copies):
     n = copies + 1
     assert [found[i] for i in range(n)] == [0] * n
     assert [found[n + i] for i in range(5)] == [n, n + 1, n + 2, n + 3, n + 3]
+
+
+def test_similar_texts_share_a_change_that_is_looked_up():
+    picked, profile = random.Random(5), lambda shingles: (
+        np.array(sorted(shingles), np.uint32).tobytes() + np.array([shingles[s] for s in sorted(shingles)], np.uint8).tobytes())
+    seen = 0
+    for _ in range(4000):
+        size = picked.choice([5, 10, 30])
+        centre = {s: picked.choice([4, 4, 4, 8, 3]) for s in range(size)}
+        change = picked.choices(range(size + size // 2), k=size // 3)
+        texts = []
+        for _ in range(2):  # both make most of the same changes
+            text = dict(centre)
+            for s in change + picked.choices(range(2 * size), k=picked.randint(0, size // 5)):
+                if picked.random() < 0.85:
+                    text[s] = picked.choice([4, 8]) if text.pop(s, None) is None or picked.random() < 0.2 else 0
+            texts.append(profile({s: w for s, w in text.items() if w}))
+        if near_duplicates.similarity(*texts) < 0.8:
+            continue
+        one, other = sorted((near_duplicates.compare(profile(centre), t, 0.8) for t in texts), key=lambda c: c.alike, reverse=True)
+        if one.alike and other.alike:
+            continue
+        seen += 1
+        found = [set(x.changes[:x.near].tolist()) & set(y.changes[:y.far].tolist()) and
+                 any(x.cost[k] + y.excess[k] <= min(x.size[k], y.size[k]) + near_duplicates.TOLERANCE for k in (0, 1))
+                 for x, y in ((one, other), (other, one)) if not y.alike]
+        assert any(found)
+    assert seen > 100
