@@ -262,9 +262,11 @@ def shared_bands(marked: DataFrame) -> DataFrame:
 def sharing_changes(compared: DataFrame) -> DataFrame:
     """The pairs ``a, b`` of texts that may be alike although one of them isn't like their central text."""
     first = lambda n: F.explode(F.slice("changes", 1, F.col(n))).alias("change")
-    near = compared.select(first("near"), F.col("b").alias("a"), "cost", F.col("size").alias("size_a"))
+    near = compared.select(first("near"), F.col("b").alias("a"), "cost", F.col("size").alias("size_a"), F.col("alike").alias("inner"), F.col("excess").alias("excess_a"))
     far = compared.where("not alike").select(first("far"), "b", "excess", F.col("size").alias("size_b"))
-    enough = " or ".join(f"cost[{k}] + excess[{k}] <= least(size_a[{k}], size_b[{k}]) + {TOLERANCE}" for k in (0, 1))
+    # Of two texts that are both unlike their centre, the nearer one is looked up in the near list alone.
+    enough = " or ".join(f"(inner or excess_a[{k}] <= excess[{k}]) and cost[{k}] + excess[{k}] <= least(size_a[{k}], size_b[{k}]) + {TOLERANCE}"
+                         for k in (0, 1))
     pairs = near.join(far, "change").where(f"a != b and ({enough})")
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 

@@ -159,7 +159,7 @@ def test_similar_texts_share_a_change_that_is_looked_up():
             continue
         seen += 1
         found = [set(x.changes[:x.near].tolist()) & set(y.changes[:y.far].tolist()) and
-                 any(x.cost[k] + y.excess[k] <= min(x.size[k], y.size[k]) + near_duplicates.TOLERANCE for k in (0, 1))
+                 any((x.alike or x.excess[k] <= y.excess[k]) and x.cost[k] + y.excess[k] <= min(x.size[k], y.size[k]) + near_duplicates.TOLERANCE for k in (0, 1))
                  for x, y in ((one, other), (other, one)) if not y.alike]
         assert any(found)
     assert seen > 100
