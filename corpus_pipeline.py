@@ -18,7 +18,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out passages of three or more lines that an earlier document holds."""
+    """Take out passages of three or more sentences or lines that an earlier place holds."""
     return line_dedup.remove_repeated_lines(docs)
 
 

@@ -20,7 +20,7 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the passages of three or more lines that an earlier place holds."""
+    """Every document without the passages of three or more sentences or lines that an earlier place holds."""
     return line_dedup.line_dedup_report(read_table(spark, tables_dir, "documents"))
 
 

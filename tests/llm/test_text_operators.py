@@ -58,6 +58,15 @@ def test_repeated_passages_stay_once(spark):
     assert rows[1]["n_chars"] == 1 and rows[1]["spans"] == "kept"
 
 
+def test_repeated_passages_inside_long_lines_stay_once(spark):
+    passage, long = "The first one here. Second one there! Third one, too?", prose(8, 50)
+    texts = [f"It starts. {passage} It ends.", f"Another start. {passage}", f"{passage} Another end.\nlast", f"One\nMore so. {passage}\nlast\n",
+             long, f"head\n{long}\ntail", "By J. R. R. One", "Of J. R. R. Two", "他说。第一句话。第二句话！第三句话？完了", "我说。第一句话。第二句话！第三句话？"]
+    rows = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(documents(spark, texts)).collect()}
+    assert [rows[i] for i in range(10)] == [texts[0], "Another start.", "Another end.\nlast", "One\nMore so.\nlast\n", long, "head\ntail",
+                                            *texts[6:9], "我说。"]
+
+
 def test_language_model_sums_to_one_and_beats_word_counts(spark):
     docs = documents(spark, [prose(i % 7, 60) for i in range(40)] + [None, ""])
     scored = {r["doc_id"]: r for r in ngram_model.train_and_score(docs, docs["doc_id"] % 5 == 1).collect()}
