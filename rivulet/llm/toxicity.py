@@ -25,7 +25,6 @@ from rivulet.llm.frames import staged, text_of
 from rivulet.llm.logistic import SAMPLE_ROWS, chance, fit, sample
 from rivulet.llm.words import LETTERS_AND_DIGITS, Words, byte_table, slices, utf8, words
 
-MOST_TERMS = 200
 # Letters, digits and the signs that stand for letters in disguised words.
 DISGUISED = byte_table(bytes(b for b in range(128) if not chr(b).isalnum() and chr(b) not in "*@$"))
 QUOTED, MISSPELLED = 0.25, 0.8
@@ -129,7 +128,7 @@ def features(weighed: np.ndarray) -> np.ndarray:
 
 
 def lexicon_terms(texts: DataFrame) -> list[str]:
-    """Terms from ``text, toxic``: found after at least five different words in toxic texts, and at least twenty times
+    """All terms from ``text, toxic``: found after at least five different words in toxic texts, and at least twenty times
     as often there as in others."""
     word = F.filter(F.split(F.lower(text_of("text")), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), lambda w: w != "")
     pair = F.explode(F.arrays_zip(F.concat(F.array(F.lit("")), word).alias("before"), word.alias("word")))
@@ -137,7 +136,7 @@ def lexicon_terms(texts: DataFrame) -> list[str]:
             .groupBy(F.col("pair.word").alias("word")).agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("clean")).alias("clean")))
     share = texts.agg(F.avg("toxic")).first()[0] or 0.0
     lift = F.col("toxic") * (1 - share) / ((F.col("clean") + 0.5) * max(share, 1e-9))
-    rows = seen.where((F.col("toxic") >= 5) & (F.length("word") >= 3) & (lift >= 20)).orderBy(F.desc("toxic"), "word").limit(MOST_TERMS)
+    rows = seen.where((F.col("toxic") >= 5) & (F.length("word") >= 3) & (lift >= 20)).orderBy(F.desc("toxic"), "word")
     return [r["word"] for r in rows.collect()]
 
 

@@ -112,6 +112,12 @@ def test_misspelled_terms_are_found():
     assert found == [1, toxicity.MISSPELLED, toxicity.MISSPELLED, 0, toxicity.QUOTED, 0, 0]
 
 
+def test_rarer_terms_are_learned_too(spark):
+    terms = sorted({prose(i, 1) + "zq" for i in range(400)})  # made up for this test
+    rows = [(" ".join(f"{before} {t}" for t in terms), 1) for before in "abcde"] + [(prose(9, 50), 0)] * 20
+    assert len(terms) > 200 and sorted(toxicity.lexicon_terms(spark.createDataFrame(rows, "text string, toxic int"))) == terms
+
+
 def test_tokens_equal_the_library(spark):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
