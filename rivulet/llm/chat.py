@@ -41,6 +41,12 @@ def linear_replies(turns: DataFrame) -> DataFrame:
                        F.col("row.role").alias("role"), F.col("row.text").alias("text"), F.lit(0.0).alias("score"))
 
 
+def in_conversation(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join on ``conv_id`` and ``key``. Messages without a conversation id form one conversation."""
+    right = right.withColumnsRenamed({"conv_id": "_conv_id", key: "_key"})
+    return left.join(right, F.col("conv_id").eqNullSafe(F.col("_conv_id")) & (F.col(key) == F.col("_key")), how).drop("_conv_id", "_key")
+
+
 def paths(messages: DataFrame) -> DataFrame:
     """Every message of every root-to-leaf path: ``conv_id, leaf_id, message_id, up`` (steps above the leaf).
 
@@ -50,14 +56,14 @@ def paths(messages: DataFrame) -> DataFrame:
     """
     ids = messages.select("conv_id", "message_id", "parent_id").distinct()
     known = ids.select("conv_id", F.col("message_id").alias("parent_id"))
-    jumps = ids.join(known, ["conv_id", "parent_id"]).select("conv_id", "message_id", F.col("parent_id").alias("above"))
+    jumps = in_conversation(ids, known, "parent_id").select("conv_id", "message_id", F.col("parent_id").alias("above"))
     jumps = staged(jumps, "message_id")
     answered = jumps.select("conv_id", F.col("above").alias("message_id")).distinct()
-    found = (ids.select("conv_id", "message_id").distinct().join(answered, ["conv_id", "message_id"], "left_anti")
+    found = (in_conversation(ids.select("conv_id", "message_id").distinct(), answered, "message_id", "left_anti")
              .select("conv_id", F.col("message_id").alias("leaf_id"), "message_id", F.lit(0).cast("bigint").alias("up")))
     found, reach = staged(found, "message_id"), 1
     while True:
-        further = staged(found.join(jumps, ["conv_id", "message_id"])
+        further = staged(in_conversation(found, jumps, "message_id")
                          .select("conv_id", "leaf_id", F.col("above").alias("message_id"),
                                  (F.col("up") + reach).alias("up")), "message_id")
         if further.isEmpty():
@@ -65,7 +71,7 @@ def paths(messages: DataFrame) -> DataFrame:
         found, reach = found.unionByName(further), reach * 2
         nearer = jumps.withColumnRenamed("above", "middle")
         beyond = jumps.select("conv_id", F.col("message_id").alias("middle"), "above")
-        jumps = staged(nearer.join(beyond, ["conv_id", "middle"]).select("conv_id", "message_id", "above"), "message_id")
+        jumps = staged(in_conversation(nearer, beyond, "middle").select("conv_id", "message_id", "above"), "message_id")
 
 
 def best_paths(messages: DataFrame) -> DataFrame:
@@ -74,7 +80,7 @@ def best_paths(messages: DataFrame) -> DataFrame:
     The path whose messages have the highest mean score is first; ties go to the smaller leaf id. NULL scores count 0.
     """
     turns = messages.select("conv_id", "message_id", "role", "text", "score")
-    rows = paths(messages).join(turns, ["conv_id", "message_id"])
+    rows = in_conversation(paths(messages), turns, "message_id")
     whole = rows.groupBy("conv_id", "leaf_id").agg(
         F.avg(F.coalesce("score", F.lit(0.0))).alias("score"),
         F.array_sort(F.collect_list(F.struct((-F.col("up")).alias("at"), text_of("role").alias("role"),

@@ -141,6 +141,12 @@ def test_reply_trees_become_conversations(spark):
     assert (best["loss"], other["loss"]) == ("high", "low")
 
 
+def test_a_conversation_without_an_id_is_kept(spark):
+    rows = [(c, n, "assistant", f"{c} {n}") for c in (None, 1) for n in range(4)]  # chat turns made up for this test
+    found = chat.best_paths(chat.linear_replies(spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string")))
+    assert {r["conv_id"]: [t["text"] for t in r["turns"]] for r in found.collect()} == {c: [f"{c} {n}" for n in range(4)] for c in (None, 1)}
+
+
 @pytest.mark.parametrize("copies", [40])
 def test_near_duplicates_share_a_class(spark, copies):
     base = prose(5, 200).split()
