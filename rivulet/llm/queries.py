@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import bpe, decontaminate, line_dedup, near_duplicates, ngram_model, pii, quality, toxicity, vector_search
+from rivulet.llm import bpe, decontaminate, line_dedup, near_duplicates, ngram_model, pii, quality, sharding, toxicity, vector_search
+from rivulet.llm.frames import text_of
 from rivulet.sources.tables import read_table
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -78,3 +79,10 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = toxicity.scored(docs, lexicon)
     return found.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
                         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's shard out of eight of nearly equal bytes, and its place there."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", F.crc32(text_of("text")).alias("text_crc32"), "text")
+    return sharding.sharded(docs).select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                                         F.lit(None).cast("int").alias("grown_shard"))
