@@ -10,6 +10,7 @@ single quotes, NaN, leading zeros or trailing commas), and with the session sett
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import Column
@@ -84,19 +85,33 @@ def member_text(doc, name: str) -> Column:
     return F.try_variant_get(_col(doc), _path(name), "string")
 
 
-def key_text(doc, text, name: str) -> Column:
-    """Member ``name`` as text like ``member_text``, with every digit of a number as it stands in ``text``, the JSON
-    text that ``doc`` was parsed from."""
-    kind = F.schema_of_variant(member(doc, name))
+def may_hold_numbers(doc, name: str) -> Column:
+    """Whether member ``name`` is a number, a list or an object. A VARIANT keeps at most 38 digits of a number and no
+    zero at the end of a fraction, so these are better read from the JSON text again."""
+    return F.coalesce(F.schema_of_variant(member(doc, name)).rlike("INT|DECIMAL|DOUBLE|FLOAT|ARRAY|OBJECT"), F.lit(False))
+
+
+def exact_text(doc, text, name: str) -> Column:
+    """Member ``name`` as text like ``member_text``, with all digits of whole numbers. ``text`` is the JSON text that
+    ``doc`` was parsed from. Fractions are written as the shortest number that reads the same: `100.0` stays, `1.50`
+    becomes `1.5`."""
     as_written = F.from_json(_col(text), f"`{name}` string")[name]
-    return F.when(kind.rlike("INT|DECIMAL|DOUBLE|FLOAT"), as_written).otherwise(member_text(doc, name))
+    return F.when(may_hold_numbers(doc, name), as_written).otherwise(member_text(doc, name))
+
+
+def encode_object(doc, text, names) -> Column:
+    """UTF-8 JSON bytes of an object holding exactly ``names``, each with the value it has in ``doc``, parsed from the
+    JSON ``text`` (types and digits kept, JSON null when the member is null or absent)."""
+    def value(name: str) -> Column:
+        encoded = F.when(may_hold_numbers(doc, name), exact_text(doc, text, name)).otherwise(F.to_json(member(doc, name)))
+        return F.coalesce(encoded, F.lit("null"))
+
+    members = [part for i, n in enumerate(names) for part in (F.lit(("," if i else "{") + _name(n)), value(n))]
+    return F.encode(F.concat(*members, F.lit("}")), "UTF-8")
 
 
-def encode_object(doc, names) -> Column:
-    """UTF-8 JSON bytes of an object holding exactly ``names``, each with the value it has in ``doc``
-    (types kept, JSON null when the member is null or absent)."""
-    fields = F.struct(*[member(doc, n).alias(n) for n in names])
-    return F.encode(F.to_json(fields, {"ignoreNullFields": "false"}), "UTF-8")
+def _name(name: str) -> str:
+    return json.dumps(name) + ":"
 
 
 def encode_columns(names) -> Column:

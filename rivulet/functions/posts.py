@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rivulet.functions.json import member, member_text
+from rivulet.functions.json import exact_text, may_hold_numbers, member, member_text
 
 POST_FIELDS = ("created_at", "edit_history_tweet_ids", "id", "lang", "source", "text")
 BAD_ID = "bad_id"
@@ -50,8 +50,8 @@ def instant_or_null(text: Column) -> Column:
     return F.when(text.rlike(ISO_INSTANT), text.try_cast("timestamp"))
 
 
-def typed_post_columns(doc) -> dict[str, Column]:
-    """Typed raw-post columns plus ``error`` for a decoded post object ``doc``."""
+def typed_post_columns(doc, text) -> dict[str, Column]:
+    """Typed raw-post columns plus ``error`` for a decoded post object ``doc``, parsed from the JSON ``text``."""
     id_member = member(doc, "id")
     id_value = json_integer_or_null(id_member)
     id_bad = id_member.isNotNull() & ~F.is_variant_null(id_member) & id_value.isNull()
@@ -75,25 +75,25 @@ def typed_post_columns(doc) -> dict[str, Column]:
         "created_at": F.when(~created_bad, created_value),
         "edit_history_tweet_ids": F.when(history_missing | history_bad, empty_ids).otherwise(history_values),
         "id": F.when(~id_bad, id_value),
-        "lang": member_text(doc, "lang"),
-        "source": member_text(doc, "source"),
-        "text": member_text(doc, "text"),
+        "lang": exact_text(doc, text, "lang"),
+        "source": exact_text(doc, text, "source"),
+        "text": exact_text(doc, text, "text"),
         "error": error,
     }
 
 
-def text_post_columns(doc) -> dict[str, Column]:
+def text_post_columns(doc, text) -> dict[str, Column]:
     """The six post fields as text, as a feed delivers them; the edit history as a list of texts, ``[]``
-    when absent or null."""
+    when absent or null. ``text`` is the JSON text that ``doc`` was parsed from."""
     history = member(doc, "edit_history_tweet_ids")
     history_missing = history.isNull() | F.is_variant_null(history)
+    as_written = F.from_json(text, "edit_history_tweet_ids array<string>")["edit_history_tweet_ids"]
     return {
-        "id": member_text(doc, "id"),
-        "created_at": member_text(doc, "created_at"),
+        "id": exact_text(doc, text, "id"),
+        "created_at": exact_text(doc, text, "created_at"),
         "edit_history_tweet_ids": F.when(history_missing, F.array().cast("array<string>"))
-                                   .otherwise(F.try_variant_get(doc, "$['edit_history_tweet_ids']",
-                                                                "array<string>")),
-        "lang": member_text(doc, "lang"),
-        "source": member_text(doc, "source"),
-        "text": member_text(doc, "text"),
+                                   .when(may_hold_numbers(doc, "edit_history_tweet_ids"), as_written),
+        "lang": exact_text(doc, text, "lang"),
+        "source": exact_text(doc, text, "source"),
+        "text": exact_text(doc, text, "text"),
     }

@@ -38,6 +38,15 @@ def rule_words(rule: str) -> list[str]:
     return words
 
 
+def hashtags(text) -> Column:
+    """The different hashtags of a text, lower-cased and without their sign; none for NULL.
+
+    A hashtag is a run of letters, digits and underscores after a ``#`` that doesn't follow one of these itself.
+    """
+    found = F.regexp_extract_all(text, F.lit(f"{BEFORE_WORD}#({WORD_CHARACTER}+)"), F.lit(1))
+    return F.array_distinct(F.transform(found, F.lower))
+
+
 def holds_word(text, word: str) -> Column:
     """True when ``text`` holds ``word`` as a whole token; false for NULL text."""
     text = F.col(text) if isinstance(text, str) else text

@@ -44,5 +44,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder name under the checkpoint root, for one run of one job."""
-    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    """A path that doesn't exist yet, under the checkpoint root, for one run of one job.
+
+    It lies in a folder of its own, which is removed with everything in it when the driver's JVM ends; results that
+    must last longer belong to a path of the caller's.
+    """
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+        f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}")
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(folder)
+    files.deleteOnExit(folder)
+    return f"{folder}/{name}"

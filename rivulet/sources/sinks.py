@@ -6,10 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rivulet import schemas
 from rivulet.operators.columns import quoted
 from rivulet.operators.ordered import number_rows
 
 
+# The two sides of a post table.
+ACCEPTED = "accepted"
+REJECTED = "rejected"
+
+
 def append_table(df: DataFrame, path: str, schema: StructType) -> None:
     """Append ``df`` to the Parquet table at ``path``, creating it with ``schema`` when missing.
 
@@ -25,6 +31,24 @@ def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).parquet(path)
 
 
+def read_posts(spark: SparkSession, path: str) -> DataFrame:
+    """The raw posts of a post table, in which rejected messages are kept apart by folder."""
+    posts = spark.read.schema(f"{schemas.RAW_POST.toDDL()}, outcome string").parquet(path)
+    return posts.where(F.col("outcome") == ACCEPTED).drop("outcome")
+
+
+def read_rejected(spark: SparkSession, path: str) -> DataFrame:
+    """The rejected side of a post table: what is known of each row, and the reason."""
+    rejected = spark.read.parquet(path).where(F.col("outcome") == REJECTED)
+    return rejected.drop("outcome", *schemas.RAW_POST.fieldNames())
+
+
+def land_keep_alive(times: DataFrame, path: str) -> None:
+    """Land an empty feed line for each time in ``received_at``, as a feed does that has nothing to say."""
+    lines = times.select("received_at", F.lit("keep-alive").alias("landed_file"), F.lit("").alias("value"))
+    lines.where(F.col("received_at").isNotNull()).write.mode("append").parquet(path)
+
+
 def write_csv(df: DataFrame, path: str, order: str = "Date") -> None:
     """Stage ``df`` as a folder of UTF-8 CSV files, each with a header line.
 
