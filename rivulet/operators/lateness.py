@@ -9,9 +9,7 @@ Rows arrive in delivery batches (``arrival_batch``, ascending). Before batch ``b
 
 These are the decisions of a Spark stream with ``withWatermark(time, lateness)`` when each delivery batch is
 one micro-batch: Spark's watermark is that greatest event time minus the lateness, a window is emitted once the
-watermark reaches its end, and rows of windows ending at or below the watermark are dropped. A message broker
-instead estimates the watermark from its backlog: the publish time of the oldest message not yet acknowledged,
-that is, the least publish time in the batch being delivered and every later one (``watermark="backlog"``).
+watermark reaches its end, and rows of windows ending at or below the watermark are dropped.
 
 The status depends only on the batch and the window, so the log is first reduced to one row per
 (batch, window, key) with a partial count before anything is shuffled, and that reduced table is written to
@@ -48,15 +46,6 @@ def batch_watermarks(per_batch_max: DataFrame, batch: str = "arrival_batch",
     return prior_max(per_batch_max, batch, latest, "watermark").select(batch, "watermark")
 
 
-def backlog_watermarks(per_batch_min: DataFrame, batch: str = "arrival_batch",
-                       earliest: str = "_earliest") -> DataFrame:
-    """One row per batch with ``watermark``: the least ``earliest`` over this batch and all later ones."""
-    flipped = per_batch_min.select(batch, earliest, (-F.col(batch)).alias("_flipped_batch"),
-                                   (-F.unix_micros(earliest)).alias("_flipped_time"))
-    later = prior_max(flipped, "_flipped_batch", "_flipped_time", "_later")
-    return later.select(batch, F.least(F.col(earliest), F.timestamp_micros(-F.col("_later"))).alias("watermark"))
-
-
 def classify_rows(rows: DataFrame, seconds: int = 60, lateness_seconds: int = 5,
                   batch: str = "arrival_batch", time: str = "publish_time") -> DataFrame:
     """Every row with ``window_start``, ``window_end`` and its ``status``; the watermark uses all rows."""
@@ -70,23 +59,17 @@ def classify_rows(rows: DataFrame, seconds: int = 60, lateness_seconds: int = 5,
 
 def classify_groups(counted: DataFrame, keys: list[str], seconds: int = 60, lateness_seconds: int = 5,
                     batch: str = "arrival_batch", time: str = "publish_time",
-                    count: str = "tweet_count", watermark: str = "event_time") -> DataFrame:
+                    count: str = "tweet_count") -> DataFrame:
     """One row per (batch, window, keys) with ``count`` rows and their ``status``.
 
-    ``counted`` holds the counted rows only, so the watermark follows them alone. ``watermark`` is
-    'event_time' (greatest publish time of earlier batches) or 'backlog' (oldest undelivered publish time).
+    ``counted`` holds the counted rows only, so the watermark follows them alone.
     """
-    if watermark not in ("event_time", "backlog"):
-        raise ValueError("watermark must be 'event_time' or 'backlog'")
     reduced = (counted.select(batch, window_start(time, seconds).alias("window_start"), *keys, time)
                .groupBy(batch, "window_start", *keys)
-               .agg(F.count(F.lit(1)).alias(count), F.max(time).alias("_latest"), F.min(time).alias("_earliest")))
+               .agg(F.count(F.lit(1)).alias(count), F.max(time).alias("_latest")))
     reduced = materialize(reduced)
-    if watermark == "event_time":
-        marks = batch_watermarks(reduced.groupBy(batch).agg(F.max("_latest").alias("_latest")), batch)
-    else:
-        marks = backlog_watermarks(reduced.groupBy(batch).agg(F.min("_earliest").alias("_earliest")), batch)
-    joined = join_small(reduced.drop("_latest", "_earliest"), marks, batch, "left")
+    marks = batch_watermarks(reduced.groupBy(batch).agg(F.max("_latest").alias("_latest")), batch)
+    joined = join_small(reduced.drop("_latest"), marks, batch, "left")
     return (joined.withColumn("window_end", window_end("window_start", seconds))
             .withColumn("status", status("watermark", "window_end", lateness_seconds))
             .drop("watermark"))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.functions.json import (BAD_JSON, BAD_UTF8, NOT_OBJECT, has_member, key_text, parse_wrapped,
+from rivulet.functions.json import (BAD_JSON, BAD_UTF8, NOT_OBJECT, exact_text, has_member, member, member_text, parse_wrapped,
                                    payload_text, single_value, starts_an_object)
 from rivulet.functions.posts import typed_post_columns
+from rivulet.functions.text import hashtags
 from rivulet.functions.time import window_end, window_start
 from rivulet.operators.columns import evaluate_once
 from rivulet.schemas import RAW_POST
@@ -46,7 +47,7 @@ def with_key(decoded: DataFrame, key: str = "source", out: str | None = None) ->
     exactly as given, another value as its JSON text, NULL for JSON null or when absent."""
     out = out or key
     return (decoded.withColumn(f"has_{key}", has_member(DOC, key))
-            .withColumn(out, key_text(DOC, payload_text("value"), key)))
+            .withColumn(out, exact_text(DOC, payload_text("value"), key)))
 
 
 def counted_messages(log: DataFrame, key: str = "source") -> DataFrame:
@@ -92,7 +93,7 @@ def typed_posts(log: DataFrame, value: str = "value") -> DataFrame:
     """Every log row with its decode ``reason`` and, when it decodes, its raw-post columns and typing
     ``error``."""
     decoded = with_decoded(log, value)
-    typed = typed_post_columns(DOC)
+    typed = typed_post_columns(DOC, payload_text(value))
     return decoded.select("*", *[c.alias(n) for n, c in typed.items()]).drop(DOC)
 
 
@@ -102,6 +103,41 @@ def accepted_posts(typed: DataFrame) -> DataFrame:
     return ok.select(*[F.col(f.name).cast(f.dataType) for f in RAW_POST.fields])
 
 
+def current_posts(typed: DataFrame) -> DataFrame:
+    """One row per post in its latest version, from ``typed_posts`` of a whole log.
+
+    All versions of a post share ``post_id``, the first id of their edit history, or their own id without one. The version
+    with the greatest id is kept; its copies differ only in publish time and message id. Rows without an id are left out.
+    Each task keeps one version per post before anything is shuffled.
+    """
+    fields = [f.name for f in RAW_POST.fields]
+    known = typed.where(F.col("reason").isNull() & F.col("error").isNull() & F.col("id").isNotNull())
+    post_id = F.coalesce(F.get("edit_history_tweet_ids", F.lit(0)), F.col("id"))
+    latest = known.groupBy(post_id.alias("post_id")).agg(
+        F.max_by(F.struct(*fields), F.struct("id", "publish_time", "message_id")).alias("post"))
+    return latest.select("post_id", "post.*")
+
+
+def hashtag_counts(log: DataFrame) -> DataFrame:
+    """Messages per hour of publish time and hashtag: ``hour_start, hashtag, post_count``. A message counts once for each
+    hashtag, however often it was delivered; only payloads with a string in ``text`` take part."""
+    decoded = decoded_only(log)
+    text = F.when(F.schema_of_variant(member(DOC, "text")) == F.lit("STRING"), member_text(DOC, "text"))
+    tags = decoded.select(F.date_trunc("hour", "publish_time").alias("hour_start"), "message_id", F.explode(hashtags(text)).alias("hashtag"))
+    return tags.groupBy("hour_start", "hashtag").agg(F.count_distinct("message_id").alias("post_count"))
+
+
+def trending(counts: DataFrame, places: int = 20) -> DataFrame:
+    """The ``places`` most used hashtags of each hour, ranked, with the change since the hour before. Ties go to the
+    hashtag that comes first in code point order."""
+    earlier = Window.partitionBy("hashtag").orderBy("hour_start")
+    follows = F.lag("hour_start").over(earlier) == F.col("hour_start") - F.expr("INTERVAL 1 HOUR")
+    before = F.when(follows, F.lag("post_count").over(earlier)).otherwise(0)
+    order = Window.partitionBy("hour_start").orderBy(F.desc("post_count"), "hashtag")
+    ranked = counts.withColumn("change", F.col("post_count") - before).withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= places).select("hour_start", "rank", "hashtag", "post_count", "change")
+
+
 def rejected_messages(typed: DataFrame) -> DataFrame:
     """Rows that do not become raw posts, with the first reason: a decode reason, else the typing error."""
     bad = typed.where(F.col("reason").isNotNull() | F.col("error").isNotNull())

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.time import as_of_date
 from rivulet.operators.columns import quoted
+from rivulet.operators.joins import join_small, materialize
 from rivulet.operators.ordered import number_rows
 
 # The tickers the price snapshot tracks, and the measure it keeps.
@@ -62,6 +63,41 @@ def pivot_prices(bars: DataFrame, tickers=DEFAULT_TICKERS, measure: str = DEFAUL
             .agg(*[latest(t).cast("double").alias(t) for t in tickers]))
 
 
+def latest_prices(bars: DataFrame, measure: str = DEFAULT_MEASURE) -> DataFrame:
+    """One row per ticker and date with the ``price`` of the bar fetched last, and when: ``fetched_at``."""
+    return bars.groupBy("ticker", "bar_date").agg(F.max_by(measure, "fetched_at").alias("price"), F.max("fetched_at").alias("fetched_at"))
+
+
+def missing_bars(bars: DataFrame) -> DataFrame:
+    """Bars that should be fetched again: ``ticker, bar_date, reason, last_fetched_at``.
+
+    A ticker should have a price on every trading day, a date on which any ticker has a bar, between its own first and last
+    bar. It is 'absent' without a bar on that day, and has 'no_price' if the latest one holds NULL or NaN.
+    """
+    latest = materialize(latest_prices(bars))
+    trading_days = latest.select("bar_date").distinct()
+    own = latest.groupBy("ticker").agg(F.explode(F.sequence(F.min("bar_date"), F.max("bar_date"))).alias("bar_date"))
+    absent = (join_small(own, trading_days, "bar_date").join(latest, ["ticker", "bar_date"], "left_anti")
+              .select("ticker", "bar_date", F.lit("absent").alias("reason"), F.lit(None).cast("timestamp").alias("last_fetched_at")))
+    unpriced = latest.where(F.col("price").isNull() | F.isnan("price"))
+    return absent.unionByName(unpriced.select("ticker", "bar_date", F.lit("no_price").alias("reason"), F.col("fetched_at").alias("last_fetched_at")))
+
+
+def price_indicators(bars: DataFrame, days: int = 20) -> DataFrame:
+    """Each ticker's prices by date with the return since the date before, and the moving average of ``days`` prices and
+    sample standard deviation of ``days`` returns, NULL until there are so many. Dates without a finite price above 0 are
+    skipped."""
+    price = F.col("price")
+    priced = latest_prices(bars).where((price > 0) & (price < float("inf")))
+    by_date = Window.partitionBy("ticker").orderBy("bar_date")
+    recent = by_date.rowsBetween(1 - days, 0)
+    full = lambda value, result: F.when(F.count(value).over(recent) == days, result.over(recent))
+    returns = priced.withColumn("daily_return", price / F.lag("price").over(by_date) - 1)
+    return returns.select("ticker", "bar_date", price.alias("adj_close"), "daily_return",
+                          full("price", F.avg("price")).alias(f"average_{days}"),
+                          full("daily_return", F.stddev_samp("daily_return")).alias(f"volatility_{days}"))
+
+
 def order_by_date(prices: DataFrame) -> DataFrame:
     """Number the price rows by ascending ``Date`` (dates are unique after the pivot), as ``row_no``."""
     numbered = number_rows(prices, ["Date"], [F.trunc("Date", "month")])

@@ -20,11 +20,10 @@ LATENESS_SECONDS = 5
 
 
 def _counted_groups(spark: SparkSession, tables_dir: str, key: str = "source", seconds: int = WINDOW_SECONDS,
-                   lateness_seconds: int = LATENESS_SECONDS, count: str = "tweet_count",
-                   watermark: str = "event_time") -> DataFrame:
+                   lateness_seconds: int = LATENESS_SECONDS, count: str = "tweet_count") -> DataFrame:
     """Counted rows reduced to (delivery batch, window, key) with each group's lateness status."""
     counted = ops.counted_messages(read_log(spark, tables_dir), key)
-    return lateness.classify_groups(counted, [key], seconds, lateness_seconds, count=count, watermark=watermark)
+    return lateness.classify_groups(counted, [key], seconds, lateness_seconds, count=count)
 
 
 def windowed_counts(spark: SparkSession, tables_dir: str, seconds: int = WINDOW_SECONDS,
@@ -37,14 +36,11 @@ def windowed_counts(spark: SparkSession, tables_dir: str, seconds: int = WINDOW_
 
 
 def windowed_counts_broker_watermark(spark: SparkSession, tables_dir: str, seconds: int = WINDOW_SECONDS,
-                                     lateness_seconds: int = LATENESS_SECONDS, clock=None) -> DataFrame:
-    """The windowed counts as a runner reading from a message broker decides them: its watermark is the
-    broker's backlog estimate, the publish time of the oldest message not yet acknowledged, instead of the
-    greatest publish time delivered so far. A message delivered late holds the watermark back, so it is not
-    dropped for arriving behind newer ones."""
-    groups = _counted_groups(spark, tables_dir, "source", seconds, lateness_seconds, watermark="backlog")
-    final = lateness.final_counts(groups, ["source"])
-    return final.withColumn("processing_time", processing_clock(clock))
+                                     clock=None) -> DataFrame:
+    """The windowed counts under a broker's watermark, which waits for the oldest message that isn't acknowledged yet. No
+    logged message is late then, so these are Spark's window counts over the whole log."""
+    counted = ops.counted_messages(read_log(spark, tables_dir), "source")
+    return ops.count_per_key(counted, "source", seconds).withColumn("processing_time", processing_clock(clock))
 
 
 def windowed_counts_legacy(spark: SparkSession, tables_dir: str, clock=None) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from rivulet import schemas
 from rivulet.functions.time import processing_clock
 from rivulet.operators import messages as ops
-from rivulet.operators.joins import materialize
 from rivulet.session import scratch_path
 from rivulet.sources import sinks
 from rivulet.sources.tables import read_messages as read_log
@@ -18,13 +17,15 @@ from rivulet.streaming.sources import message_stream
 
 # Instant injected as the processing clock by default, so reruns of the stamping job give identical rows.
 FIXED_CLOCK = "2024-03-06T12:00:00.750Z"
+# Log files taken at a time while a stream works through a backlog.
+FILES_PER_BATCH = 1000
 
 
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log read as a stream against the declared schema and landed unchanged: every row, payload bytes
     untouched, undecodable ones included."""
     out = scratch_path(spark, "read-messages")
-    query = jobs.start_copy(message_stream(spark, table_path(tables_dir, "topic_messages")), out,
+    query = jobs.start_copy(message_stream(spark, table_path(tables_dir, "topic_messages"), FILES_PER_BATCH), out,
                             out + "-checkpoint", trigger={"availableNow": True})
     jobs.run_until_caught_up([query])
     return spark.read.schema(schemas.LOG).parquet(out)
@@ -85,14 +86,12 @@ def export_raw_batch(log: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def export_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the log into a new append-only raw post table under the quarantine policy and read it back:
-    one row per message that decodes and types, repeats kept."""
+    """Stream the log into a new append-only post table and read its accepted side back: one row per message that
+    decodes and types, repeats kept. The others are set aside in the same pass."""
     out = scratch_path(spark, "raw-posts")
-    queries = jobs.start_export_raw(message_stream(spark, table_path(tables_dir, "topic_messages")), out,
-                                    out + "-checkpoint", on_error=jobs.QUARANTINE, rejects_path=out + "-rejects",
-                                    trigger={"availableNow": True})
-    jobs.run_until_caught_up(queries)
-    return sinks.read_appended(spark, out, schemas.RAW_POST)
+    log = message_stream(spark, table_path(tables_dir, "topic_messages"), FILES_PER_BATCH)
+    jobs.run_until_caught_up([jobs.start_post_table(log, out, out + "-checkpoint", trigger={"availableNow": True})])
+    return sinks.read_posts(spark, out)
 
 
 def export_raw_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,10 +102,9 @@ def export_raw_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def append_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the accepted raw posts twice to a new table (created by the first append) and read it back,
     showing that appends neither deduplicate nor rewrite."""
-    accepted = materialize(export_raw_batch(read_log(spark, tables_dir))[0])
     out = scratch_path(spark, "raw-append")
-    sinks.append_table(accepted, out, schemas.RAW_POST)
-    sinks.append_table(accepted, out, schemas.RAW_POST)
+    sinks.append_table(export_raw_batch(read_log(spark, tables_dir))[0], out, schemas.RAW_POST)
+    sinks.append_table(sinks.read_appended(spark, out, schemas.RAW_POST), out, schemas.RAW_POST)
     return sinks.read_appended(spark, out, schemas.RAW_POST)
 
 
@@ -117,6 +115,16 @@ def reject_counts_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rejected"), F.countDistinct("message_id").alias("messages")))
 
 
+def current_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean post table: one row per post in its latest edit, without redelivered or re-sent copies."""
+    return ops.current_posts(ops.typed_posts(read_log(spark, tables_dir)))
+
+
+def trending_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 most used hashtags of each hour, with the change since the hour before."""
+    return ops.trending(ops.hashtag_counts(read_log(spark, tables_dir)))
+
+
 # What `tumble` returns, stated in SQL for DuckDB over the tables as views: each row with its 60-second window.
 TUMBLE_SQL = """
 WITH t AS (

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from rivulet import schemas
 from rivulet.operators import prices as ops
+from rivulet.operators.joins import materialize
 from rivulet.session import scratch_path
 from rivulet.sources import sinks
-from rivulet.sources import staged_csv
+from rivulet.sources import staged_csv, staging
 from rivulet.sources.snapshot import SnapshotTable
 from rivulet.sources.tables import read_bars as read_bar_table
 from rivulet.sources.tables import read_staged_objects
@@ -121,6 +122,44 @@ def replace_price_snapshot(spark: SparkSession, tables_dir: str, snapshot_path:
     return snapshot.read()
 
 
+def clear_staging(spark: SparkSession, tables_dir: str, snapshot_path: str | None = None,
+                  staging_path: str | None = None) -> DataFrame:
+    """Load all staged runs, each from a staging area of its own, and remove the areas of the runs that load.
+
+    A run that loads replaces the snapshot table, so the table ends as the last of them, in order of ``created_at`` (ties:
+    bucket); only that version is written. A run that fails changes nothing and keeps its area. The areas are folders of
+    ``staging_path``, which must not exist before. Returns one row per run: whether it ``loaded``, its ``row_count`` (NULL
+    if it failed), and whether its area is left.
+    """
+    schema = schemas.price_table(ops.DEFAULT_TICKERS)
+    snapshot = SnapshotTable(spark, snapshot_path or scratch_path(spark, "staged-snapshot"), schema)
+    areas = staging.StagingAreas(spark, staging_path or scratch_path(spark, "staging"))
+    objects = read_staged_objects(spark, tables_dir)
+    areas.stage(objects, "bucket", "content")
+    checked = staged_csv.checked_objects(areas.read())
+    loads = F.col("reason").isNull()
+    outcome = checked.select("bucket", "area", loads.alias("loaded"), F.when(loads, F.size("records")).cast("bigint").alias("row_count"))
+    runs = materialize(objects.select("bucket", "created_at").join(outcome, "bucket"))
+    last = runs.where("loaded").select(F.max_by("area", F.struct("created_at", "bucket"))).first()[0]
+    if last is not None:
+        rows = staged_csv.loaded_rows(staged_csv.checked_objects(areas.read(last)))
+        snapshot.replace(rows.orderBy("row_no").select(*schema.fieldNames()))
+    areas.remove(runs.where("loaded"))
+    left = areas.left().withColumn("staging_left", F.lit(True))
+    return runs.join(left, "area", "left").select("bucket", "created_at", "loaded", "row_count",
+                                                  F.coalesce("staging_left", F.lit(False)).alias("staging_left"))
+
+
+def missing_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every daily bar the price download still owes, so that gaps can be fetched again instead of the whole history."""
+    return ops.missing_bars(read_bar_table(spark, tables_dir))
+
+
+def price_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily returns, 20-day moving averages and 20-day volatility of every ticker."""
+    return ops.price_indicators(read_bar_table(spark, tables_dir))
+
+
 # What the price jobs return, stated in SQL for DuckDB; the run date is DuckDB's current_date.
 READ_BARS_SQL = "SELECT bar_date, ticker, close, adj_close FROM daily_bars"
 FILTER_TICKERS_SQL = "SELECT * FROM daily_bars WHERE ticker IN ('MSFT', 'AMZN', 'GOOGL')"
@@ -140,6 +179,30 @@ SELECT bar_date AS "Date",
 FROM latest WHERE pick = 1 GROUP BY bar_date
 """
 PIVOT_PRICES_FROM_FEBRUARY_SQL = PIVOT_PRICES_SQL.replace("DATE '2023-01-01'", "DATE '2023-02-01'")
+LATEST_PRICES_SQL = """
+    SELECT ticker, bar_date, adj_close AS price, fetched_at,
+           row_number() OVER (PARTITION BY ticker, bar_date ORDER BY fetched_at DESC) AS pick
+    FROM daily_bars
+"""
+MISSING_BARS_SQL = f"""
+WITH latest AS (SELECT * FROM ({LATEST_PRICES_SQL}) WHERE pick = 1), days AS (SELECT DISTINCT bar_date FROM latest),
+own AS (SELECT ticker, min(bar_date) AS first, max(bar_date) AS last FROM latest GROUP BY ticker)
+SELECT own.ticker, days.bar_date, CASE WHEN latest.ticker IS NULL THEN 'absent' ELSE 'no_price' END AS reason,
+       latest.fetched_at AS last_fetched_at
+FROM own JOIN days ON days.bar_date BETWEEN own.first AND own.last
+LEFT JOIN latest ON latest.ticker = own.ticker AND latest.bar_date = days.bar_date
+WHERE latest.price IS NULL OR isnan(latest.price)
+"""
+PRICE_INDICATORS_SQL = f"""
+WITH returns AS (
+    SELECT ticker, bar_date, price, price / lag(price) OVER (PARTITION BY ticker ORDER BY bar_date) - 1 AS daily_return
+    FROM ({LATEST_PRICES_SQL}) WHERE pick = 1 AND price > 0 AND isfinite(price)
+)
+SELECT ticker, bar_date, price AS adj_close, daily_return,
+       CASE WHEN count(price) OVER recent = 20 THEN avg(price) OVER recent END AS average_20,
+       CASE WHEN count(daily_return) OVER recent = 20 THEN stddev_samp(daily_return) OVER recent END AS volatility_20
+FROM returns WINDOW recent AS (PARTITION BY ticker ORDER BY bar_date ROWS 19 PRECEDING)
+"""
 ORDER_BY_DATE_SQL = f'SELECT row_number() OVER (ORDER BY "Date") AS row_no, * FROM ({PIVOT_PRICES_SQL})'
 
 

@@ -104,6 +104,70 @@ def test_counts_and_replays(spark, log):
     assert broker == plain
 
 
+def test_keys_and_reports(spark, log):
+    folder, rows = log
+    counted = [(m, ts, b, json_text(doc["source"])) for m, ts, b, reason, doc in rows if reason is None and "source" in doc]
+    groups, totals = collections.defaultdict(list), collections.defaultdict(list)
+    for m, ts, b, key in counted:
+        groups[window(ts, 60), key].append(m)
+        totals[key].append(ts)
+    got = {(r["window_start"], r["source"]): sorted(r["message_ids"]) for r in messages.group_by_key(spark, folder).collect()}
+    assert got == {k: sorted(v) for k, v in groups.items()}
+    assert {tuple(r) for r in messages.source_totals(spark, folder).collect()} == {(k, len(v), min(v), max(v)) for k, v in totals.items()}
+
+    report = collections.defaultdict(collections.Counter)
+    counts_of = collections.Counter()
+    for _, start, key, status in replay([(b, ts, key) for _, ts, b, key in counted]):
+        report[start][status] += 1
+        counts_of[start, key] += status != "dropped"
+    got = {r["window_start"]: (r["on_time"], r["late"], r["dropped"]) for r in counts.lateness_report(spark, folder).collect()}
+    assert got == {k: (v["on_time"], v["late"], v["dropped"]) for k, v in report.items()}
+    legacy = counts.windowed_counts_legacy(spark, folder)
+    assert legacy.columns == ["processing_time", "source", "tweet_count"]
+    assert collections.Counter((r["source"], r["tweet_count"]) for r in legacy.collect()) == collections.Counter(
+        (key, n) for (_, key), n in counts_of.items() if n)
+
+    by_lang = collections.Counter()
+    speaking = [(b, ts, json_text(doc["lang"])) for _, ts, b, reason, doc in rows if reason is None and "lang" in doc]
+    for _, start, lang, status in replay(speaking):
+        by_lang[start, lang] += status != "dropped"
+    got = {(r["window_start"], r["lang"]): r["message_count"] for r in counts.windowed_counts_by_lang(spark, folder).collect()}
+    assert got == {k: n for k, n in by_lang.items() if n}
+
+
+def test_raw_tables(spark, log):
+    folder, rows = log
+    fields = ("created_at", "edit_history_tweet_ids", "id", "lang", "source", "text")
+    posts = [typed(doc) for *_, reason, doc in rows if reason is None]
+    want = collections.Counter(str([p[f] for f in fields]) for p in posts if p["error"] is None)
+    read = lambda df: collections.Counter(str([r[f] for f in fields]) for r in df.collect())
+    assert read(messages.export_raw(spark, folder)) == want
+    assert read(messages.append_table(spark, folder)) == want + want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_streams_land_what_they_read(spark, scale):
+    folder = tables_dir(scale)
+    for job, table in ((messages.read_messages, "topic_messages"), (feed.read_feed, "feed_responses")):
+        landed = spark.read.parquet(f"{folder}/{table}.parquet")
+        assert collections.Counter(map(str, job(spark, folder).collect())) == collections.Counter(map(str, landed.collect()))
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_published_messages(spark, scale):
+    folder = tables_dir(scale)
+    posts = []
+    for row in spark.read.parquet(f"{folder}/feed_responses.parquet").collect():
+        reason, line = decode(row["value"].encode())
+        if reason is None and isinstance(line.get("data"), dict):
+            posts.append({f: line["data"].get(f) for f in feed.TEXT_FIELDS})
+    digest = lambda post: json.dumps(post, sort_keys=True)
+    for job, wanted in ((feed.publish_messages, posts), (feed.ingest_feed, [p for p in posts if holds(p["text"], "data")])):
+        got = job(spark, folder).collect()
+        assert collections.Counter(digest(json.loads(bytes(r["value"]))) for r in got) == collections.Counter(map(digest, wanted))
+        assert collections.Counter((r["text"], r["id"]) for r in got) == collections.Counter((p["text"], json_text(p["id"])) for p in wanted)
+
+
 def _word_char(c: str) -> bool:
     return unicodedata.category(c)[0] in "LN" or c == "_"
 

@@ -17,6 +17,8 @@ CASES = [
     (prices.price_snapshot, prices.PIVOT_PRICES_SQL),
     (prices.price_snapshot_from_february, prices.PIVOT_PRICES_FROM_FEBRUARY_SQL),
     (prices.order_by_date, prices.ORDER_BY_DATE_SQL),
+    (prices.missing_bars, prices.MISSING_BARS_SQL),
+    (prices.price_indicators, prices.PRICE_INDICATORS_SQL),
     (prices.write_csv, prices.ORDER_BY_DATE_SQL),
 ]
 

@@ -113,29 +113,6 @@ def test_replay_matches_sequential_brute_force(spark, seconds):
                                          _replay([(b, ts, m) for m, ts, b, _ in rows], seconds))
 
 
-def test_backlog_watermark_holds_back_for_undelivered_rows(spark):
-    rows = []
-    for i in range(600):
-        b = i // 7
-        seconds = b * 20 + (i * 13) % 20 - (150 if i % 17 == 0 else 0)
-        rows.append((i, t(seconds), b, payload(["a", "b"][i % 2])))
-    counted = ops.counted_messages(log_frame(spark, rows))
-    groups = lateness.classify_groups(counted, ["source"], 60, 5, watermark="backlog")
-    got = collections.Counter()
-    for r in groups.collect():
-        got[(r["arrival_batch"], r["window_start"], r["source"], r["status"])] += r["tweet_count"]
-    want = collections.Counter()
-    for _, ts, b, p in rows:
-        wm = min(ts2 for _, ts2, b2, _ in rows if b2 >= b)
-        micros = int((ts - dt.datetime(1970, 1, 1)).total_seconds() * 1e6)
-        start = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=micros - micros % 60_000_000)
-        end = start + dt.timedelta(seconds=60)
-        status = "on_time" if wm < end else ("late" if wm < end + dt.timedelta(seconds=5) else "dropped")
-        want[(b, start, json.loads(p)["source"], status)] += 1
-    assert got == want
-    assert set(k[3] for k in got) == {"on_time"}
-
-
 def test_row_status_follows_all_rows(spark):
     # (batch, seconds): the watermark before batch 1 and 2 is 61 s, before batch 3 it is 130 s.
     rows = [(i, t(s), b) for i, (b, s) in enumerate([(0, 10), (0, 61), (1, 20), (2, 5), (2, 130), (3, 64)])]
