@@ -3,7 +3,7 @@
 A word is merged pair by pair: always the adjacent pair of lowest rank, the leftmost of equals. A segment tree over
 the ranks of all adjacent pairs has that pair at its root; a merge updates three leaves and their ancestors, so each
 costs the logarithm of the word's length. ``SegmentTree`` does one word, ``merge_words`` many words at once with one
-NumPy step for each merge. Words recur, so each worker keeps the encodings of recent ones.
+NumPy step for each merge. Words recur, so each task keeps the encodings of recent ones.
 
 The vocabulary file is read in every worker from its text, which the job ships along (a few MB).
 """
@@ -29,8 +29,8 @@ NONE = np.iinfo(np.int64).max
 LONG = 64
 # Words merged at once: few enough for their arrays to stay in the processor's cache.
 TOGETHER = 4_000
-# A worker keeps the encodings of at least this many recent chunks, and at most twice as many.
-REMEMBERED = 250_000
+# A task keeps the encodings of at least this many recent chunks, and at most twice as many.
+REMEMBERED = 100_000
 
 
 def byte_alphabet() -> list[str]:
@@ -160,6 +160,10 @@ class Encoder:
         self.known: dict[str, tuple[bytes, bytes]] = {}  # ids and decoded text by chunk
         self.older: dict[str, tuple[bytes, bytes]] = {}
 
+    def forget(self) -> None:
+        """Free the memory of remembered chunks, as the worker lives on after the task."""
+        self.known, self.older = {}, {}
+
     def chunks(self, text: str) -> list[str]:
         """The text in lower case, composed, and cut at white space; special tokens stand alone, as bytes."""
         found: list[str] = []
@@ -250,5 +254,6 @@ def encode(docs: DataFrame, vocabulary_path: str, keep_text: bool = False) -> Da
                 made = [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)]
                 kept = [batch.column(i).slice(at, len(texts)) for i in range(len(other))]
                 yield pa.RecordBatch.from_arrays(kept + made, [*other, *new])
+        encoded.forget()
 
     return docs.mapInArrow(run, schema)
