@@ -17,8 +17,8 @@ WINDOW = 3
 LONG = 50  # words that make a passage of fewer units
 CLOSING = "\"'”’»)\\]」』"
 # Initials, numbered points and abbreviations with inner stops ("J. R.", "1.", "e.g.") end no sentence.
-SENTENCE_END = (rf"[.!?…](?<=[^\s.]{{2}}.)[.!?…]{{0,2}}[{CLOSING}]{{0,2}}\s++(?=\S)"
-                rf"|[。！？][{CLOSING}]{{0,2}}\s*+(?=[^\s{CLOSING}])")
+SENTENCE_END = (rf"[.!?…。！？](?:(?<=[^\s.]{{2}}[.!?…])[.!?…]{{0,2}}[{CLOSING}]{{0,2}}\s++(?=\S)"
+                rf"|(?<=[。！？])[{CLOSING}]{{0,2}}\s*+(?=[^\s{CLOSING}]))")
 
 
 def units(text: Column) -> Column:
@@ -32,15 +32,16 @@ def repeated_units(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """The units to remove: ``doc_id, text_hash, units`` with 0-based numbers, one row per document that loses any.
 
     Rows alike in id and text count as one document. Blanks at the end of a unit make no difference, and windows of
-    blank units alone don't count.
+    blank units alone don't count. Texts are read once; what follows works on the hashes of their units.
     """
-    texts = docs.select("doc_id", F.xxhash64(text_of("text")).alias("text_hash"),
-                        F.transform(units(text_of("text"))["text"], lambda u: F.rtrim(u, F.lit(" \t\r"))).alias("unit"))
-    texts = texts.withColumn("words", F.transform("unit", lambda u: F.size(F.split(F.trim(u), r"\s+"))))
+    text = F.transform(units(text_of("text"))["text"], lambda u: F.rtrim(u, F.lit(" \t\r")))
+    read = F.transform(text, lambda u: F.struct(F.xxhash64(u).alias("hash"), F.size(F.split(F.trim(u), r"\s+")).alias("words")))
+    texts = docs.select("doc_id", F.xxhash64(text_of("text")).alias("text_hash"), read.alias("read"))
+    texts = staged(texts).select("doc_id", "text_hash", F.col("read.hash").alias("unit"), F.col("read.words").alias("words"))
 
     def hashed(i: Column, size: int) -> Column:
         words = sum((F.get("words", i + k) for k in range(size)), F.lit(0))
-        counts = F.exists(F.slice("unit", i + 1, size), lambda u: F.trim(u) != "") if size == window else words >= LONG
+        counts = F.exists(F.slice("unit", i + 1, size), lambda u: u != F.xxhash64(F.lit(""))) if size == window else words >= LONG
         return F.when((i + size <= F.size("unit")) & counts,
                       F.struct(i.alias("unit"), F.lit(size).alias("size"), F.xxhash64(F.slice("unit", i + 1, size)).alias("window")))
 
