@@ -37,7 +37,7 @@ def repeated_units(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     text = F.transform(units(text_of("text"))["text"], lambda u: F.rtrim(u, F.lit(" \t\r")))
     read = F.transform(text, lambda u: F.struct(F.xxhash64(u).alias("hash"), F.size(F.split(F.trim(u), r"\s+")).alias("words")))
     texts = docs.select("doc_id", F.xxhash64(text_of("text")).alias("text_hash"), read.alias("read"))
-    texts = staged(texts).select("doc_id", "text_hash", F.col("read.hash").alias("unit"), F.col("read.words").alias("words"))
+    texts = staged(texts.select("doc_id", "text_hash", F.col("read.hash").alias("unit"), F.col("read.words").alias("words")))
 
     def hashed(i: Column, size: int) -> Column:
         words = sum((F.get("words", i + k) for k in range(size)), F.lit(0))
