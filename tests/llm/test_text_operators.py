@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rivulet.llm import (bpe, chat, decontaminate, line_dedup, near_duplicates, ngram_model, pii, quality, toxicity,
                          vector_search)
@@ -104,6 +105,27 @@ def test_quality_learns_from_both_views(spark):
     assert {r["doc_id"] for r in quality.keep_good(docs, labels).collect()} - {300} == {i for i in range(300) if i % 3}
 
 
+def test_quality_without_labels_or_metadata(spark):
+    docs = documents(spark, [prose(1, 20), "", None]).withColumns({c: F.lit(None).cast("string") for c in ("source", "lang")})
+    none = spark.createDataFrame([(None, 1), (0, None)], "doc_id bigint, quality int")
+    assert [r["quality_score"] for r in quality.scored(docs, quality.train(docs, none)).collect()] == [0.5] * 3
+    assert quality.keep_good(docs.limit(0), none).collect() == []
+    some = spark.createDataFrame([(0, 1), (1, 0), (1, 0)], "doc_id bigint, quality int")
+    assert 0 in {r["doc_id"] for r in quality.keep_good(docs, some).collect()}
+
+
+def test_cut_offs_come_from_the_whole_pool(spark):
+    docs = documents(spark, [prose(i, 5 + i) for i in range(200)])
+    pool = quality.featured(docs).withColumn("dice", F.rand(1))
+    by_length = [np.eye(n)[0] for n in (quality.FIGURES[0] + quality.WORDS + 1, quality.FIGURES[1] + quality.SOURCES + quality.LANGUAGES + 1)]
+    by_length[0][-1], by_length[1][-1] = -np.log(100), -np.log(500)
+    assert quality.score_counts(pool, by_length).sum(axis=1).tolist() == [200, 200]
+    (_, of_content), (_, of_page) = quality.surest(pool, by_length, 0.2, 0.5, 1000)
+    for given in (of_content, of_page):
+        assert abs((given == 1).sum() - 20) <= 3 and abs((given == 0).sum() - 20) <= 3
+    assert sum(len(given) for _, given in quality.surest(pool, by_length, 0.2, 0.5, 10)) < 40
+
+
 def test_misspelled_terms_are_found():
     automaton = toxicity.Automaton.of(["rascal", "boor"])  # mild stand-ins
     import pyarrow as pa
