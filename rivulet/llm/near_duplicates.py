@@ -8,9 +8,9 @@ their exact similarity is computed before they are linked. Linked documents form
 * Equal texts are one node from the start, however many copies there are.
 * In a band every member is compared with its most central one: the member that shares bands with most others, such
   as the original of many edited copies. Two members that are both like it are in one class already. Any other similar
-  pair must have made some of the same changes to the central text, and more of them than fit among its most common
-  ones. So only texts that share one of their first few changes are compared, and no link is lost (``compare`` has the
-  bounds). Comparisons grow with the number of texts that share a change, not with the square of a band.
+  pair must have made some of the same changes to the central text. Only texts that share one of the rarest changes
+  they could have in common are compared, and only if all later ones would be enough to make them alike; no link is
+  lost (``compare`` and ``to_look_up`` have the bounds). Changes that a single text made are never looked up.
 * Document frequencies are counted over all documents in a table of fixed size, by hash. What a rare shingle's place
   holds on average is subtracted, so only frequent shingles stand out; at any scale those that matter do.
 * Two documents are alike if their weighted or their plain Jaccard similarity reaches the threshold. The shingles of a
@@ -170,24 +170,21 @@ def similarity(one: bytes, other: bytes) -> float:
 
 
 class Comparison(NamedTuple):
-    """How a text differs from a central one. The lists hold a value by weight and one by plain count."""
+    """How a text differs from a central one. The lists and the rows of ``amounts`` are by weight and by plain count."""
     alike: bool
-    changes: np.ndarray  # shingles added, then shingles removed, each by hash
-    near: int  # changes to look up for partners at least as far from the centre
-    far: int  # changes to look up for partners at most as far from it
+    changes: np.ndarray  # the hashes of shingles added or removed, each with its direction
+    amounts: np.ndarray
     cost: list[float]
     excess: list[float]
-    size: list[float]
 
 
 def compare(centre: bytes, text: bytes, similar: float) -> Comparison:
-    """Compare a text with a central one, and find which of its changes a similar text must share.
+    """Compare a text with a central one.
 
     With t = similar / (1 + similar), two texts are alike if what they share is at least t of their sizes added up. For
     a text that adds A to a centre of size C and takes R away, let cost = t * A + (1 - t) * R and excess = cost -
     (1 - 2 * t) * C. It is like the centre if its excess is at most 0, and like another text x if both share changes of
-    at least cost(x) + excess. If changes are listed in one order and the last ones of a text add up to less than it must
-    share, then one of the others is shared. The bounds used here hold whatever the partner is.
+    at least cost(x) + excess.
     """
     (a, wa), (b, wb) = unpacked(centre), unpacked(text)
     hashes = np.union1d(a, b)
@@ -195,21 +192,32 @@ def compare(centre: bytes, text: bytes, similar: float) -> Comparison:
     weights[0, np.searchsorted(hashes, a)], weights[1, np.searchsorted(hashes, b)] = wa, wb
     changed = np.flatnonzero(weights[0] != weights[1])
     removed = weights[0, changed] > weights[1, changed]
-    changed, removed = np.concatenate([changed[~removed], changed[removed]]), np.sort(removed)
-    t, near, far, cost, excess, size, left = similar / (1 + similar), 0, 0, [], [], [], []
+    t, amounts, cost, excess = similar / (1 + similar), [], [], []
     for before, after in (weights, np.sign(weights)):
         change = np.abs(after - before)[changed]
+        amounts.append(change)
         cost.append(t * change[~removed].sum() + (1 - t) * change[removed].sum())
         excess.append(cost[-1] - (1 - 2 * t) * before.sum())
-        size.append(change.sum())
-        left.append(np.cumsum(change[::-1])[::-1])  # each change and all after it
-    alike = min(excess) <= TOLERANCE
+    return Comparison(min(excess) <= TOLERANCE, hashes[changed].astype(np.uint64) << np.uint64(1) | removed.astype(np.uint64),
+                      np.array(amounts), cost, excess)
+
+
+def to_look_up(alike: bool, amounts: np.ndarray, removed: np.ndarray, cost: list[float], excess: list[float], similar: float) -> tuple[int, int]:
+    """How many of a text's changes to look up for partners at least as far from the centre, and at most as far from it.
+
+    The changes are those that other texts made too, in an order common to all texts. If the last ones add up to less
+    than two similar texts must share, then one of the others is shared. The text nearer to the centre must share its
+    cost and the excess of the other one. As its cost includes what is shared, the farther one must make up for its
+    own excess by 1 - t of the shared additions and t of the shared removals.
+    """
+    t, near, far = similar / (1 + similar), 0, 0
     for k in (0, 1):
+        left = np.cumsum(amounts[k][::-1])
+        gain = np.cumsum((amounts[k] * np.where(removed, t, 1 - t))[::-1])
         # The partner isn't like the centre: its excess is above 0, by a fraction far above the tolerance.
-        near = max(near, int((left[k] > cost[k] + TOLERANCE if alike else left[k] >= cost[k] + excess[k] - TOLERANCE).sum()))
-        far = max(far, int((left[k] >= excess[k] / (1 - t) - TOLERANCE).sum()))
-    changes = hashes[changed].astype(np.uint64) << np.uint64(1) | removed.astype(np.uint64)
-    return Comparison(alike, changes, near, far, cost, excess, size)
+        near = max(near, int((left > cost[k] + TOLERANCE if alike else left >= cost[k] + excess[k] - TOLERANCE).sum()))
+        far = max(far, 0 if alike else int((gain >= excess[k] - TOLERANCE).sum()))
+    return near, far
 
 
 def with_profiles(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -229,24 +237,61 @@ def links(pairs: DataFrame, profiles: DataFrame, similar: float) -> DataFrame:
 
 
 def comparisons(pairs: DataFrame, profiles: DataFrame, similar: float) -> DataFrame:
-    """``compare`` for pairs of a central text ``a`` and another text ``b``. Changes are hashed together with ``a``."""
+    """``compare`` for pairs of a central text ``a`` and another text ``b``.
+
+    Changes are hashed together with ``a``. Each has its amount by weight, whether it counts plainly, and whether it is
+    a removal in one number. They are left out where even all of them are too few to share."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for a, b, of_a, of_b in zip(*(column.to_pylist() for column in batch.columns)):
                 found = compare(of_a, of_b, similar)
+                removed = (found.changes & np.uint64(1)).astype(np.int64)
+                some = slice(None) if any(to_look_up(found.alike, found.amounts, removed > 0, found.cost, found.excess, similar)) else slice(0)
                 salt = np.uint64(a * BASE % (1 << 64))
-                listed = mixed(found.changes[:found.near if found.alike else max(found.near, found.far)] + salt)
-                rows.append((a, b, found.alike, found.near, found.far, listed.view(np.int64), found.cost, found.excess, found.size))
+                packed = found.amounts[0].astype(np.int64) << 2 | found.amounts[1].astype(np.int64) << 1 | removed
+                rows.append((a, b, found.alike, mixed(found.changes + salt).view(np.int64)[some], packed[some], found.cost, found.excess))
             columns = zip(*rows) if rows else [[]] * len(schema)
             yield pa.RecordBatch.from_arrays([pa.array(list(c), f.type) for c, f in zip(columns, schema)], schema=schema)
 
     number, several = pa.int64(), pa.list_(pa.float64())
-    schema = pa.schema({"a": number, "b": number, "alike": pa.bool_(), "near": pa.int32(), "far": pa.int32(),
-                        "changes": pa.list_(number), "cost": several, "excess": several, "size": several})
-    return with_profiles(pairs, profiles).mapInArrow(run, "a bigint, b bigint, alike boolean, near int, far int, changes array<bigint>, "
-                                                          "cost array<double>, excess array<double>, size array<double>")
+    schema = pa.schema({"a": number, "b": number, "alike": pa.bool_(), "changes": pa.list_(number), "amounts": pa.list_(number),
+                        "cost": several, "excess": several})
+    return with_profiles(pairs, profiles).mapInArrow(run, "a bigint, b bigint, alike boolean, changes array<bigint>, amounts array<bigint>, "
+                                                          "cost array<double>, excess array<double>")
+
+
+def common_changes(compared: DataFrame, similar: float) -> DataFrame:
+    """``b, alike, cost, excess, near, far`` of compared texts: the changes to look up among those that other texts made
+    too, the rarest first. Each comes with the sum of it and all later ones, by weight and by plain count."""
+    listed = (compared.select("a", "b", F.explode(F.arrays_zip("changes", "amounts")).alias("c"))
+              .select("a", "b", F.col("c.changes").alias("change"), F.col("c.amounts").alias("amount")))
+    often = staged(listed.groupBy("change").agg(F.count("*").alias("n")).where("n > 1"), "change")
+    common = (listed.join(often, "change").groupBy("a", "b")
+              .agg(F.sort_array(F.collect_list(F.struct("n", "change", "amount"))).alias("c"))
+              .select("a", "b", F.col("c.change").alias("changes"), F.col("c.amount").alias("amounts")))
+    rows = compared.select("a", "b", "alike", "cost", "excess").join(common, ["a", "b"]).drop("a")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: list[list[tuple[np.ndarray, ...]]] = [[], []]
+            for alike, cost, excess, changes, packed in zip(*(batch.column(c) for c in ("alike", "cost", "excess", "changes", "amounts"))):
+                changes, packed = changes.values.to_numpy(), packed.values.to_numpy()
+                amounts = np.array([packed >> 2, packed >> 1 & 1], float)
+                left = np.cumsum(amounts[:, ::-1], axis=1)[:, ::-1]
+                for side, n in zip(found, to_look_up(alike.as_py(), amounts, packed & 1 > 0, cost.as_py(), excess.as_py(), similar)):
+                    side.append((changes[:n], left[0, :n], left[1, :n]))
+            lists = []
+            for side in found:
+                offsets = np.cumsum([0, *(len(x[0]) for x in side)]).astype(np.int32)
+                columns = [pa.array(np.concatenate(c)) for c in zip(*side)] if side else [pa.array([], t) for t in (pa.int64(), pa.float64(), pa.float64())]
+                lists.append(pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(columns, ["change", "weight", "n"])))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("b", "alike", "cost", "excess")), *lists],
+                                             ["b", "alike", "cost", "excess", "near", "far"])
+
+    looked_up = "array<struct<change: bigint, weight: double, n: double>>"
+    return rows.mapInArrow(run, f"b bigint, alike boolean, cost array<double>, excess array<double>, near {looked_up}, far {looked_up}")
 
 
 def shared_bands(marked: DataFrame) -> DataFrame:
@@ -259,14 +304,16 @@ def shared_bands(marked: DataFrame) -> DataFrame:
     return staged(banded.join(central, "node"), "band", "node")
 
 
-def sharing_changes(compared: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` of texts that may be alike although one of them isn't like their central text."""
-    first = lambda n: F.explode(F.slice("changes", 1, F.col(n))).alias("change")
-    near = compared.select(first("near"), F.col("b").alias("a"), "cost", F.col("size").alias("size_a"), F.col("alike").alias("inner"), F.col("excess").alias("excess_a"))
-    far = compared.where("not alike").select(first("far"), "b", "excess", F.col("size").alias("size_b"))
+def sharing_changes(changed: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` of texts that may be alike although one of them isn't like their central text.
+
+    The first change that two texts share is looked up by both, and all they share comes from there on."""
+    near = (changed.select(F.explode("near").alias("x"), F.col("b").alias("a"), "cost", F.col("alike").alias("inner"), F.col("excess").alias("excess_a"))
+            .withColumn("change", F.col("x.change")))
+    far = changed.select(F.explode("far").alias("y"), "b", "excess").withColumn("change", F.col("y.change"))
     # Of two texts that are both unlike their centre, the nearer one is looked up in the near list alone.
-    enough = " or ".join(f"(inner or excess_a[{k}] <= excess[{k}]) and cost[{k}] + excess[{k}] <= least(size_a[{k}], size_b[{k}]) + {TOLERANCE}"
-                         for k in (0, 1))
+    enough = " or ".join(f"(inner or excess_a[{k}] <= excess[{k}]) and cost[{k}] + excess[{k}] <= least(x.{of}, y.{of}) + {TOLERANCE}"
+                         for k, of in enumerate(("weight", "n")))
     pairs = near.join(far, "change").where(f"a != b and ({enough})")
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
@@ -276,7 +323,7 @@ def linked_texts(banded: DataFrame, profiles: DataFrame, similar: float) -> Data
     centre = banded.groupBy("band").agg(F.max(F.struct("central", "node"))["node"].alias("a"))
     pairs = banded.join(staged(centre, "band"), "band").where("node != a").select("a", F.col("node").alias("b")).distinct()
     compared = staged(comparisons(staged(pairs, "a", "b"), profiles, similar), "a", "b")
-    others = links(staged(sharing_changes(compared), "a", "b"), profiles, similar)
+    others = links(staged(sharing_changes(staged(common_changes(compared, similar))), "a", "b"), profiles, similar)
     return connected(compared.where("alike").select("a", "b").union(others))
 
 

@@ -197,12 +197,22 @@ def test_similar_texts_share_a_change_that_is_looked_up():
             texts.append(profile({s: w for s, w in text.items() if w}))
         if near_duplicates.similarity(*texts) < 0.8:
             continue
-        one, other = sorted((near_duplicates.compare(profile(centre), t, 0.8) for t in texts), key=lambda c: c.alike, reverse=True)
-        if one.alike and other.alike:
+        compared = sorted((near_duplicates.compare(profile(centre), t, 0.8) for t in texts), key=lambda c: c.alike, reverse=True)
+        if all(c.alike for c in compared):
             continue
         seen += 1
-        found = [set(x.changes[:x.near].tolist()) & set(y.changes[:y.far].tolist()) and
-                 any((x.alike or x.excess[k] <= y.excess[k]) and x.cost[k] + y.excess[k] <= min(x.size[k], y.size[k]) + near_duplicates.TOLERANCE for k in (0, 1))
-                 for x, y in ((one, other), (other, one)) if not y.alike]
-        assert any(found)
+        common = set(compared[0].changes.tolist()) & set(compared[1].changes.tolist())
+        common |= {c for x in compared for c in x.changes.tolist() if picked.random() < 0.5}  # made by other texts too
+        order = {c: picked.random() for c in sorted(common)}
+        sides = []
+        for x in compared:
+            at = sorted((i for i, c in enumerate(x.changes.tolist()) if c in common), key=lambda i: order[x.changes.tolist()[i]])
+            changes, amounts = x.changes[at], x.amounts[:, at]
+            left = np.cumsum(amounts[:, ::-1], axis=1)[:, ::-1]
+            sides.append([{c: left[:, i] for i, c in enumerate(changes[:n].tolist())} for n in
+                          near_duplicates.to_look_up(x.alike, amounts, changes & np.uint64(1) > 0, x.cost, x.excess, 0.8)])
+        assert any((x.alike or x.excess[k] <= y.excess[k]) and
+                   x.cost[k] + y.excess[k] <= min(near[c][k], far[c][k]) + near_duplicates.TOLERANCE
+                   for (x, (near, _)), (y, (_, far)) in (zip(compared, sides), zip(compared[::-1], sides[::-1]))
+                   for c in near.keys() & far.keys() for k in (0, 1))
     assert seen > 100
