@@ -57,11 +57,12 @@ def repeated_units(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             .groupBy("doc_id", "text_hash").agg(F.collect_set("unit").alias("units")))
 
 
-def remove_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, window: int = WINDOW, drop_emptied: bool = False) -> DataFrame:
     """``docs`` with the units of ``repeated_units`` taken out of their texts, and all columns kept.
 
     A line goes when all of its units do; otherwise it keeps its line break. A NULL text stays NULL. A document made of
-    repeated passages only keeps an empty text. Ids that are NULL count as one.
+    repeated passages only keeps an empty text, or goes if ``drop_emptied``; one that was empty before stays. Ids that are
+    NULL count as one.
     """
     gone = repeated_units(docs, window).select(F.struct("doc_id", "text_hash").alias("_of"), F.col("units").alias("_gone"))
     gone = gone.hint("shuffle_hash")  # the texts then pass by without being sorted
@@ -77,7 +78,10 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 .otherwise(F.concat(end, F.lit("\n"))))
 
     text = F.array_join(F.transform("_kept", piece), "")
-    return with_text(cut, F.when(F.col("_gone").isNull(), F.col("text")).otherwise(text)).select(*docs.columns)
+    left = with_text(cut, F.when(F.col("_gone").isNull(), F.col("text")).otherwise(text))
+    if drop_emptied:
+        left = left.where(F.col("_gone").isNull() | F.col("text").rlike(r"\S"))
+    return left.select(*docs.columns)
 
 
 def line_dedup_report(docs: DataFrame, window: int = WINDOW) -> DataFrame:

@@ -57,6 +57,8 @@ def test_repeated_passages_stay_once(spark):
     rows = {r["doc_id"]: r for r in line_dedup.remove_repeated_lines(documents(spark, texts)).collect()}
     assert [rows[i]["text"] for i in range(6)] == [f"a\n{passage}", "b", "two\nthree", None, "", ""]
     assert rows[1]["n_chars"] == 1 and rows[1]["spans"] == "kept"
+    left = line_dedup.remove_repeated_lines(documents(spark, texts), drop_emptied=True).collect()
+    assert sorted(r["doc_id"] for r in left) == [0, 1, 2, 3, 4]  # what was empty before stays
 
 
 def test_repeated_passages_inside_long_lines_stay_once(spark):
