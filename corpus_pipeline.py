@@ -18,8 +18,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out passages of three or more sentences or lines that an earlier place holds."""
-    return line_dedup.remove_repeated_lines(docs)
+    """Take out passages of three or more sentences or lines that an earlier place holds; documents without anything else go."""
+    return line_dedup.remove_repeated_lines(docs, drop_emptied=True)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
