@@ -47,6 +47,11 @@ def hashtags(text) -> Column:
     return F.array_distinct(F.transform(found, F.lower))
 
 
+def words(text) -> Column:
+    """The different words of a text, lower-cased: its longest runs of letters, digits and underscores; none for NULL."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(f"({WORD_CHARACTER}+)"), F.lit(1)))
+
+
 def holds_word(text, word: str) -> Column:
     """True when ``text`` holds ``word`` as a whole token; false for NULL text."""
     text = F.col(text) if isinstance(text, str) else text

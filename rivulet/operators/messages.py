@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from rivulet.functions.json import (BAD_JSON, BAD_UTF8, NOT_OBJECT, exact_text, has_member, member, member_text, parse_wrapped,
                                    payload_text, single_value, starts_an_object)
 from rivulet.functions.posts import typed_post_columns
-from rivulet.functions.text import hashtags
+from rivulet.functions.text import hashtags, words
 from rivulet.functions.time import window_end, window_start
 from rivulet.operators.columns import evaluate_once
+from rivulet.operators.joins import materialize
 from rivulet.schemas import RAW_POST
 from rivulet.session import configure
 
@@ -138,6 +139,50 @@ def trending(counts: DataFrame, places: int = 20) -> DataFrame:
     return ranked.where(F.col("rank") <= places).select("hour_start", "rank", "hashtag", "post_count", "change")
 
 
+def unusual_counts(counts: DataFrame, key: str = "source", seconds: int = 60, before: int = 30, limit: float = 3.0) -> DataFrame:
+    """Windows in which a key has far more or fewer messages than in the ``before`` windows just before.
+
+    ``counts`` is what ``count_per_key`` gives. A key's windows run without gaps from its first to the last of any key, and
+    those without messages count 0. ``score`` is the distance from the mean in standard deviations of at least 1; rows
+    beyond ``limit`` on either side are returned. A gap is filled for ``before`` windows only: later ones have nothing but
+    zeros before them and can't be unusual, so rare keys cost little.
+    """
+    counts = materialize(counts.select(key, F.expr(f"unix_seconds(window_start) div {seconds}").alias("at"), "tweet_count"))
+    end = counts.agg(F.max("at")).first()[0]
+    by_time = Window.partitionBy(key).orderBy("at")
+    gap_end = F.least(F.coalesce(F.lead("at").over(by_time) - 1, F.lit(end)), F.col("at") + before)
+    first = F.min("at").over(Window.partitionBy(key))
+    spans = counts.select(key, "at", "tweet_count", gap_end.alias("gap_end"), first.alias("first"))
+    filled = (spans.withColumn("window", F.explode(F.sequence("at", "gap_end")))
+              .withColumn("tweet_count", F.when(F.col("window") == F.col("at"), F.col("tweet_count")).otherwise(0)))
+    recent = Window.partitionBy(key).orderBy("window").rangeBetween(-before, -1)
+    total, squares = F.sum("tweet_count").over(recent), F.sum(F.col("tweet_count") * F.col("tweet_count")).over(recent)
+    known = filled.withColumns({"total": total, "squares": squares}).where(F.col("window") - F.col("first") >= before)
+    total, squares = F.coalesce("total", F.lit(0)), F.coalesce("squares", F.lit(0))
+    spread = F.greatest(F.sqrt((before * squares - total * total) / (before * (before - 1))), F.lit(1.0))
+    start = F.timestamp_seconds(F.col("window") * seconds)
+    scored = known.select(start.alias("window_start"), window_end(start, seconds).alias("window_end"), key, "tweet_count",
+                          (total / before).alias("expected"), ((F.col("tweet_count") - total / before) / spread).alias("score"))
+    return scored.where(F.abs("score") > limit)
+
+
+def companions(posts: DataFrame, keyword: str, least: int = 5) -> DataFrame:
+    """The words that at least ``least`` posts hold together with ``keyword``: ``word, with_keyword, post_count, lift``.
+
+    ``lift`` is how much likelier a post holds the keyword if it holds the word. A post counts once for a word, and posts
+    without text don't count. All posts are counted in the same pass, under a word that is NULL.
+    """
+    keyword = keyword.lower()
+    held = evaluate_once(posts.where(F.col("text").isNotNull()).select("text"), _words=words("text"))
+    counts = materialize(
+        held.select(F.array_contains("_words", keyword).alias("matches"), F.explode(F.array_append("_words", F.lit(None).cast("string"))).alias("word"))
+        .groupBy("word").agg(F.count_if("matches").alias("with_keyword"), F.count("*").alias("post_count")))
+    every = counts.where(F.col("word").isNull()).first()
+    share = every["with_keyword"] / every["post_count"] if every else 0.0
+    found = counts.where((F.col("word") != keyword) & (F.col("with_keyword") >= least))
+    return found.withColumn("lift", F.col("with_keyword") / F.col("post_count") / F.lit(share))
+
+
 def rejected_messages(typed: DataFrame) -> DataFrame:
     """Rows that do not become raw posts, with the first reason: a decode reason, else the typing error."""
     bad = typed.where(F.col("reason").isNotNull() | F.col("error").isNotNull())

@@ -98,6 +98,28 @@ def price_indicators(bars: DataFrame, days: int = 20) -> DataFrame:
                           full("daily_return", F.stddev_samp("daily_return")).alias(f"volatility_{days}"))
 
 
+def price_versions(fetches: DataFrame) -> DataFrame:
+    """The versions of each ticker's price on each date, from ``ticker, bar_date, adj_close, fetched_at``.
+
+    A fetch opens a version if it is the first or its price differs from that of the fetch before; NULL and NaN both mean no
+    price. A version is valid until the next one; ``valid_to`` is NULL for the last. Repeated fetches count once.
+    """
+    price = F.when(~F.isnan("adj_close"), F.col("adj_close")).alias("adj_close")
+    by_fetch = Window.partitionBy("ticker", "bar_date").orderBy("fetched_at")
+    changes = (F.row_number().over(by_fetch) == 1) | ~F.col("adj_close").eqNullSafe(F.lag("adj_close").over(by_fetch))
+    opened = fetches.select("ticker", "bar_date", price, "fetched_at").withColumn("_opens", changes).where("_opens")
+    return opened.select("ticker", "bar_date", "adj_close", F.col("fetched_at").alias("valid_from"),
+                         F.lead("fetched_at").over(by_fetch).alias("valid_to"))
+
+
+def with_fetches(history: DataFrame, bars: DataFrame) -> DataFrame:
+    """``history``, as ``price_versions`` gives it, after the later fetches in ``bars``. Versions that have ended pass by
+    unchanged; only the valid ones are compared with the new prices."""
+    valid = history.where(F.col("valid_to").isNull()).withColumnRenamed("valid_from", "fetched_at").drop("valid_to")
+    fetches = valid.unionByName(bars.select("ticker", "bar_date", "adj_close", "fetched_at"))
+    return history.where(F.col("valid_to").isNotNull()).unionByName(price_versions(fetches))
+
+
 def order_by_date(prices: DataFrame) -> DataFrame:
     """Number the price rows by ascending ``Date`` (dates are unique after the pivot), as ``row_no``."""
     numbered = number_rows(prices, ["Date"], [F.trunc("Date", "month")])

@@ -125,6 +125,16 @@ def trending_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.trending(ops.hashtag_counts(read_log(spark, tables_dir)))
 
 
+def traffic_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The minutes in which a source sends far more or fewer messages than in the 30 before: bursts, bots and outages."""
+    return ops.unusual_counts(count_per_key(spark, tables_dir))
+
+
+def keyword_companions(spark: SparkSession, tables_dir: str, keyword: str = "data") -> DataFrame:
+    """The words that go with ``keyword`` in the current posts, and how much likelier they make it."""
+    return ops.companions(current_posts(spark, tables_dir), keyword)
+
+
 # What `tumble` returns, stated in SQL for DuckDB over the tables as views: each row with its 60-second window.
 TUMBLE_SQL = """
 WITH t AS (

@@ -160,6 +160,25 @@ def price_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.price_indicators(read_bar_table(spark, tables_dir))
 
 
+def price_history(spark: SparkSession, tables_dir: str, history_path: str | None = None) -> DataFrame:
+    """Bring a table of all price versions up to date, so that the prices known at any past time can be read from it.
+
+    Only bars fetched since the run before are taken in, so a repeated run changes nothing. The table is replaced as a
+    whole; a failed run leaves the previous one.
+    """
+    table = SnapshotTable(spark, history_path or scratch_path(spark, "price-history"), schemas.PRICE_HISTORY)
+    latest = lambda rows, time: rows.agg(F.unix_micros(F.max(time))).first()[0]
+    history, bars = table.read(), read_bar_table(spark, tables_dir)
+    taken = latest(history, "taken_until")
+    if taken is not None:
+        bars = bars.where(F.col("fetched_at") > F.timestamp_micros(F.lit(taken)))
+    until = latest(bars, "fetched_at")
+    if until is not None:
+        bars = bars.where(F.col("fetched_at") <= F.timestamp_micros(F.lit(until)))  # what lands meanwhile is for the next run
+        table.replace(ops.with_fetches(history.drop("taken_until"), bars).withColumn("taken_until", F.timestamp_micros(F.lit(until))))
+    return table.read().drop("taken_until")
+
+
 # What the price jobs return, stated in SQL for DuckDB; the run date is DuckDB's current_date.
 READ_BARS_SQL = "SELECT bar_date, ticker, close, adj_close FROM daily_bars"
 FILTER_TICKERS_SQL = "SELECT * FROM daily_bars WHERE ticker IN ('MSFT', 'AMZN', 'GOOGL')"
@@ -203,6 +222,17 @@ SELECT ticker, bar_date, price AS adj_close, daily_return,
        CASE WHEN count(daily_return) OVER recent = 20 THEN stddev_samp(daily_return) OVER recent END AS volatility_20
 FROM returns WINDOW recent AS (PARTITION BY ticker ORDER BY bar_date ROWS 19 PRECEDING)
 """
+PRICE_HISTORY_SQL = """
+WITH fetches AS (
+    SELECT DISTINCT ticker, bar_date, fetched_at, CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END AS price FROM daily_bars
+), compared AS (
+    SELECT *, row_number() OVER fetched AS n, lag(price) OVER fetched AS before
+    FROM fetches WINDOW fetched AS (PARTITION BY ticker, bar_date ORDER BY fetched_at)
+)
+SELECT ticker, bar_date, price AS adj_close, fetched_at AS valid_from,
+       lead(fetched_at) OVER (PARTITION BY ticker, bar_date ORDER BY fetched_at) AS valid_to
+FROM compared WHERE n = 1 OR price IS DISTINCT FROM before
+"""
 ORDER_BY_DATE_SQL = f'SELECT row_number() OVER (ORDER BY "Date") AS row_no, * FROM ({PIVOT_PRICES_SQL})'
 
 

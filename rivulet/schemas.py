@@ -36,6 +36,16 @@ BARS = T.StructType([
     T.StructField("fetched_at", T.TimestampType()),
 ])
 
+# Every version of each price, with its time of validity and up to which fetch the table has taken bars in.
+PRICE_HISTORY = T.StructType([
+    T.StructField("ticker", T.StringType()),
+    T.StructField("bar_date", T.DateType()),
+    T.StructField("adj_close", T.DoubleType()),
+    T.StructField("valid_from", T.TimestampType()),
+    T.StructField("valid_to", T.TimestampType()),
+    T.StructField("taken_until", T.TimestampType()),
+])
+
 # CSV objects staged by earlier snapshot runs, one object per bucket.
 STAGED = T.StructType([
     T.StructField("bucket", T.StringType()),

@@ -19,6 +19,7 @@ CASES = [
     (prices.order_by_date, prices.ORDER_BY_DATE_SQL),
     (prices.missing_bars, prices.MISSING_BARS_SQL),
     (prices.price_indicators, prices.PRICE_INDICATORS_SQL),
+    (prices.price_history, prices.PRICE_HISTORY_SQL),
     (prices.write_csv, prices.ORDER_BY_DATE_SQL),
 ]
 
