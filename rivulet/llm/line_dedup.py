@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.llm.frames import staged, text_of, with_text
+from rivulet.operators.columns import evaluate_once
 
 WINDOW = 3
 LONG = 50  # words that make a passage of fewer units
@@ -78,10 +79,11 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW, drop_emptied: b
                 .otherwise(F.concat(end, F.lit("\n"))))
 
     text = F.array_join(F.transform("_kept", piece), "")
-    left = with_text(cut, F.when(F.col("_gone").isNull(), F.col("text")).otherwise(text))
-    if drop_emptied:
-        left = left.where(F.col("_gone").isNull() | F.col("text").rlike(r"\S"))
-    return left.select(*docs.columns)
+    left = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(text)
+    if drop_emptied:  # the texts are put together once, not again for the filter
+        cut = evaluate_once(cut, _left=left)
+        cut, left = cut.where(F.col("_gone").isNull() | F.col("_left").rlike(r"\S")), F.col("_left")
+    return with_text(cut, left).select(*docs.columns)
 
 
 def line_dedup_report(docs: DataFrame, window: int = WINDOW) -> DataFrame:
